@@ -28,13 +28,7 @@ _BATCH_SHIFT = 48
 
 
 def _dynamic_overwrite(wh: Warehouse, name: str, df: DataFrame, partition: str) -> None:
-    spark = wh.spark
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(partition).parquet(wh.path(name))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    wh.replace_partitions(name, df, [partition])
 
 
 def loaded_files(wh: Warehouse, ledger: str = LEDGER) -> DataFrame:

@@ -99,14 +99,8 @@ def write_plays_partitioned(wh: Warehouse, fact: DataFrame, name: str = "songpla
     Dynamic partition overwrite replaces only the months present in ``fact``
     and leaves other months alone. Returns rows per partition written.
     """
-    spark = wh.spark
     out = fact.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time"))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        out.repartition("year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(wh.path(name))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    wh.replace_partitions(name, out.repartition("year", "month"), ["year", "month"])
     written = out.select("year", "month").distinct()
     stored = wh.read(name).groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
     same = stored["year"].eqNullSafe(written["year"]) & stored["month"].eqNullSafe(written["month"])

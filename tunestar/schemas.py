@@ -73,6 +73,9 @@ LISTEN_EVENTS = _schema(
     "status int, ts bigint, userAgent string, userId string"
 )
 
+# Raw log lines as delivered: the daily file and one line of it.
+LOG_LINES = _schema("file_path string, line string")
+
 TABLES = {
     "staging_events": STAGING_EVENTS,
     "staging_songs": STAGING_SONGS,

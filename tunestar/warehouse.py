@@ -32,6 +32,19 @@ class Warehouse:
         df.write.mode("overwrite").parquet(self.path(name))
         return self.read(name)
 
+    def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
+        """Replace only the partitions present in ``df`` (dynamic overwrite).
+
+        Spark stages the new files and swaps each partition at job commit, so
+        rewriting the same partitions after a failure is safe and exact.
+        """
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by)
+            .parquet(self.path(name))
+        )
+
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name))
 
