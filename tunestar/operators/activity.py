@@ -191,3 +191,59 @@ def peak_concurrent_plays(raw: DataFrame) -> DataFrame:
         F.col("_b.level").cast("bigint").alias("peak"),
         F.timestamp_micros(-F.col("_b.neg_at")).alias("peak_at"),
     )
+
+
+# Reference SQL (DuckDB) for the activity queries.
+DAILY_ACTIVE_USERS_SQL = (
+    "SELECT CAST(epoch_ms(ts) AS DATE) AS activity_date, count(DISTINCT userId) AS active_users, "
+    "count(DISTINCT CASE WHEN page = 'NextSong' THEN userId END) AS listening_users FROM listen_events "
+    "WHERE ts IS NOT NULL AND userId IS NOT NULL AND userId <> '' GROUP BY 1"
+)
+PLAYS_BY_LEVEL_DAILY_SQL = (
+    "SELECT CAST(epoch_ms(ts) AS DATE) AS play_date, level, count(*) AS plays, count(DISTINCT CASE WHEN userId <> '' "
+    "THEN userId END) AS listeners, sum(length) AS seconds FROM (SELECT DISTINCT * FROM listen_events) "
+    "WHERE page = 'NextSong' AND ts IS NOT NULL GROUP BY 1, 2"
+)
+WEEKDAY_HOUR_HEATMAP_SQL = (
+    "SELECT CAST(dayofweek(epoch_ms(ts)) AS INTEGER) AS weekday, CAST(hour(epoch_ms(ts)) AS INTEGER) AS hour, "
+    "count(*) AS plays FROM (SELECT DISTINCT * FROM listen_events) WHERE page = 'NextSong' AND ts IS NOT NULL "
+    "GROUP BY 1, 2"
+)
+ERROR_RATE_DAILY_SQL = (
+    "SELECT CAST(epoch_ms(ts) AS DATE) AS activity_date, count(*) AS requests, count(*) FILTER (WHERE status = 404) "
+    "AS errors, (count(*) FILTER (WHERE status = 404))::DOUBLE / count(*) AS error_rate, count(*) FILTER "
+    "(WHERE status = 307) AS redirects, count(*) FILTER (WHERE status = 404 AND auth = 'Logged In') AS "
+    "logged_in_errors FROM listen_events WHERE ts IS NOT NULL GROUP BY 1"
+)
+USER_AGENT_BREAKDOWN_SQL = (
+    "SELECT CASE WHEN contains(userAgent, 'Firefox/') THEN 'Firefox' WHEN contains(userAgent, 'Chrome/') THEN "
+    "'Chrome' WHEN contains(userAgent, 'Safari/') THEN 'Safari' ELSE 'Other' END AS browser, CASE WHEN "
+    "contains(userAgent, 'Android') THEN 'Android' WHEN contains(userAgent, 'iPhone') OR contains(userAgent, 'iPad') "
+    "THEN 'iOS' WHEN contains(userAgent, 'Windows') THEN 'Windows' WHEN contains(userAgent, 'Macintosh') THEN 'Mac' "
+    "WHEN contains(userAgent, 'Linux') THEN 'Linux' ELSE 'Other' END AS os, count(DISTINCT CASE WHEN userId <> '' "
+    "THEN userId END) AS users, count(*) FILTER (WHERE page = 'NextSong') AS plays FROM (SELECT DISTINCT * FROM "
+    "listen_events) WHERE userAgent IS NOT NULL GROUP BY 1, 2"
+)
+SESSION_SUMMARY_SQL = (
+    "SELECT sessionId AS session_id, CASE WHEN userId <> '' THEN userId END AS user_id, count(*) AS events, "
+    "count(*) FILTER (WHERE page = 'NextSong') AS plays, epoch_ms(min(ts)) AS session_start, epoch_ms(max(ts)) AS "
+    "session_end, CAST(floor((max(ts) - min(ts)) / 1000) AS BIGINT) AS duration_seconds, arg_max(level, "
+    "(itemInSession, coalesce(ts, -9223372036854775807), level)) AS level_at_end FROM (SELECT DISTINCT * FROM "
+    "listen_events) GROUP BY sessionId, userId"
+)
+PAGE_TRANSITIONS_SQL = (
+    "WITH t AS (SELECT page, lead(page) OVER w AS next_page, lead(1) OVER w AS has_next FROM (SELECT DISTINCT * "
+    "FROM listen_events) WINDOW w AS (PARTITION BY sessionId, userId ORDER BY itemInSession, ts NULLS LAST, page)) "
+    "SELECT page, next_page, count(*) AS transitions FROM t WHERE has_next IS NOT NULL GROUP BY 1, 2"
+)
+PEAK_CONCURRENT_PLAYS_SQL = (
+    "WITH iv AS (SELECT ts * 1000 AS s, ts * 1000 + CAST(round(length * 1000000) AS BIGINT) AS e FROM (SELECT "
+    "DISTINCT * FROM listen_events) WHERE page = 'NextSong' AND ts IS NOT NULL AND length IS NOT NULL AND length > 0), "
+    "bounds AS (SELECT min(s) // 86400000000 * 86400000000 AS lo, max(e) + 1 AS hi FROM iv), "
+    "days AS (SELECT unnest(range(lo, hi, 86400000000)) AS instant FROM bounds), ev AS (SELECT s AS instant, 1 AS d FROM iv UNION ALL SELECT e, -1 FROM "
+    "iv UNION ALL SELECT instant, 0 FROM days), g AS (SELECT instant, sum(d) AS d FROM ev GROUP BY instant), run AS (SELECT instant, "
+    "sum(d) OVER (ORDER BY instant ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS level FROM g), per AS (SELECT "
+    "CAST(make_timestamp(instant) AS DATE) AS activity_date, instant, level FROM run WHERE level > 0), best AS (SELECT *, "
+    "max(level) OVER (PARTITION BY activity_date) AS mx FROM per) SELECT activity_date, CAST(max(level) AS BIGINT) "
+    "AS peak, make_timestamp(min(instant) FILTER (WHERE level = mx)) AS peak_at FROM best GROUP BY activity_date"
+)

@@ -57,3 +57,33 @@ def star_orphans(fact: DataFrame, songs: DataFrame, artists: DataFrame, time: Da
     )
     total = fact.agg(F.count(F.lit(1)).alias("fact_rows"))
     return checks.crossJoin(total)
+
+
+# Reference SQL (DuckDB) over the staged and star fragments.
+CHECK_PRIMARY_KEYS_SQL = (
+    "{staged}{star} SELECT 'users' AS table_name, CAST(user_id AS VARCHAR) AS key_value, count(*) AS cnt FROM "
+    "(SELECT DISTINCT userId AS user_id, firstName, lastName, gender, level FROM staged_events WHERE userId IS NOT NULL) "
+    "GROUP BY 1, 2 HAVING count(*) > 1 "
+    "UNION ALL SELECT 'songs', song_id, count(*) FROM songs GROUP BY 1, 2 HAVING count(*) > 1 "
+    "UNION ALL SELECT 'artists', artist_id, count(*) FROM artists GROUP BY 1, 2 HAVING count(*) > 1 "
+    "UNION ALL SELECT 'time', strftime(start_time, '%Y-%m-%d %H:%M:%S.%g'), count(*) FROM time_rows "
+    "GROUP BY 1, 2 HAVING count(*) > 1"
+)
+STAR_ORPHANS_SQL = (
+    "{staged}{star} SELECT 'song' AS check_name, (SELECT count(*) FROM fact WHERE song_id NOT IN "
+    "(SELECT song_id FROM songs)) AS orphans, (SELECT count(*) FROM fact) AS fact_rows "
+    "UNION ALL SELECT 'artist', (SELECT count(*) FROM fact WHERE artist_id NOT IN (SELECT artist_id FROM artists)), "
+    "(SELECT count(*) FROM fact) "
+    "UNION ALL SELECT 'time', (SELECT count(*) FROM fact WHERE start_time IS NOT NULL AND start_time NOT IN "
+    "(SELECT start_time FROM time_rows)), (SELECT count(*) FROM fact)"
+)
+CHECK_REQUIRED_COLUMNS_SQL = (
+    "{staged}{star} SELECT 'staging_events' AS table_name, 'event_id' AS column_name, CAST(0 AS BIGINT) AS null_rows "
+    "UNION ALL SELECT 'staging_songs', 'num_songs', count(*) FILTER (WHERE num_songs IS NULL) FROM staged_songs "
+    "UNION ALL SELECT 'staging_songs', 'artist_id', count(*) FILTER (WHERE artist_id IS NULL) FROM staged_songs "
+    "UNION ALL SELECT 'staging_songs', 'song_id', count(*) FILTER (WHERE song_id IS NULL) FROM staged_songs "
+    "UNION ALL SELECT 'songplays', 'song_id', count(*) FILTER (WHERE song_id IS NULL) FROM fact "
+    "UNION ALL SELECT 'songplays', 'artist_id', count(*) FILTER (WHERE artist_id IS NULL) FROM fact "
+    "UNION ALL SELECT 'users', 'user_id', 0 "
+    "UNION ALL SELECT 'songs', 'song_id', 0 UNION ALL SELECT 'artists', 'artist_id', 0"
+)

@@ -125,3 +125,19 @@ def similar_listeners(
         (F.size(F.array_intersect("set_a", "set_b")) / F.size(F.array_union("set_a", "set_b"))).alias("similarity"),
     )
     return scored.filter(F.col("similarity") >= threshold)
+
+
+# Reference SQL (DuckDB): the exact values the estimates approximate.
+APPROX_DISTINCT_LISTENERS_PER_SONG_SQL = (
+    "SELECT song, artist, count(*) AS plays, count(DISTINCT userId) AS listeners FROM listen_events WHERE page = "
+    "'NextSong' AND song IS NOT NULL AND artist IS NOT NULL AND userId <> '' GROUP BY 1, 2"
+)
+APPROX_DAILY_ACTIVE_USERS_SQL = (
+    "SELECT CAST(epoch_ms(ts) AS DATE) AS activity_date, count(*) AS events, count(DISTINCT userId) AS active_users "
+    "FROM listen_events WHERE userId <> '' AND ts IS NOT NULL GROUP BY 1"
+)
+APPROX_HEAVY_HITTER_SONGS_SQL = (
+    "WITH c AS (SELECT song, artist, count(*) AS plays_estimate FROM listen_events WHERE page = 'NextSong' AND song "
+    "IS NOT NULL AND artist IS NOT NULL GROUP BY 1, 2), n AS (SELECT sum(plays_estimate) AS n FROM c) SELECT song, "
+    "artist, plays_estimate, plays_estimate / n AS share FROM c, n WHERE plays_estimate > n * 0.001"
+)

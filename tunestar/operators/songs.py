@@ -117,3 +117,52 @@ def song_cooccurrence_similar(raw: DataFrame, k: int = 5) -> DataFrame:
     )
     ranked = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("song", "artist", F.col("rank").cast("int"), "other_song", "other_artist", "sessions")
+
+
+# Reference SQL (DuckDB) for the song queries.
+_NAMED_PLAYS = (
+    "(SELECT DISTINCT * FROM listen_events) WHERE page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL"
+)
+TOP_SONGS_PER_DAY_SQL = (
+    "WITH p AS (SELECT CAST(epoch_ms(ts) AS DATE) AS play_date, song, artist, count(*) AS plays FROM "
+    + _NAMED_PLAYS + " AND ts IS NOT NULL GROUP BY 1, 2, 3), r AS (SELECT *, row_number() OVER (PARTITION BY "
+    "play_date ORDER BY plays DESC, song, artist) AS rank FROM p) SELECT play_date, CAST(rank AS INTEGER) AS rank, "
+    "song, artist, plays FROM r WHERE rank <= 5"
+)
+TOP_ARTISTS_BY_STATE_SQL = (
+    "WITH p AS (SELECT regexp_extract(location, '.*, (.*)$', 1) AS state, artist, count(*) AS plays FROM (SELECT "
+    "DISTINCT * FROM listen_events) WHERE page = 'NextSong' AND artist IS NOT NULL AND contains(location, ', ') "
+    "GROUP BY 1, 2), r AS (SELECT *, row_number() OVER (PARTITION BY state ORDER BY plays DESC, artist) AS rank "
+    "FROM p) SELECT state, CAST(rank AS INTEGER) AS rank, artist, plays FROM r WHERE rank <= 3"
+)
+WEEKLY_SONG_TRENDS_SQL = (
+    "WITH w AS (SELECT song, artist, CAST(date_trunc('week', CAST(epoch_ms(ts) AS DATE)) AS DATE) AS week_start, "
+    "count(*) AS plays FROM " + _NAMED_PLAYS + " AND ts IS NOT NULL GROUP BY 1, 2, 3) SELECT a.song, a.artist, "
+    "a.week_start, a.plays, coalesce(b.plays, 0) AS prev_plays, a.plays - coalesce(b.plays, 0) AS change FROM w a "
+    "LEFT JOIN w b ON a.song = b.song AND a.artist = b.artist AND b.week_start = a.week_start - 7"
+)
+SONG_FEEDBACK_SQL = (
+    "WITH o AS (SELECT page, song, artist, last(CASE WHEN page = 'NextSong' THEN {'song': song, 'artist': artist} "
+    "END IGNORE NULLS) OVER (PARTITION BY sessionId, userId ORDER BY itemInSession, ts NULLS LAST ROWS BETWEEN "
+    "UNBOUNDED PRECEDING AND 1 PRECEDING) AS playing FROM (SELECT DISTINCT * FROM listen_events)), c AS (SELECT "
+    "CASE WHEN page = 'NextSong' THEN song ELSE playing.song END AS song, CASE WHEN page = 'NextSong' THEN artist "
+    "ELSE playing.artist END AS artist, page FROM o WHERE page = 'NextSong' OR (page IN ('Thumbs Up', 'Thumbs Down', "
+    "'Add to Playlist') AND playing IS NOT NULL)), g AS (SELECT song, artist, count(*) FILTER (WHERE page = "
+    "'NextSong') AS plays, count(*) FILTER (WHERE page = 'Thumbs Up') AS thumbs_up, count(*) FILTER (WHERE page = "
+    "'Thumbs Down') AS thumbs_down, count(*) FILTER (WHERE page = 'Add to Playlist') AS playlist_adds FROM c GROUP "
+    "BY song, artist) SELECT *, CASE WHEN thumbs_up + thumbs_down > 0 THEN thumbs_up / (thumbs_up + thumbs_down) "
+    "END AS like_ratio FROM g WHERE plays > 0"
+)
+SONG_COOCCURRENCE_SIMILAR_SQL = (
+    "WITH s AS (SELECT DISTINCT sessionId, userId, song, artist FROM listen_events WHERE page = 'NextSong' AND song "
+    "IS NOT NULL AND artist IS NOT NULL), p AS (SELECT a.song, a.artist, b.song AS other_song, b.artist AS "
+    "other_artist, count(*) AS sessions FROM s a JOIN s b ON a.sessionId = b.sessionId AND a.userId = b.userId AND "
+    "(a.song <> b.song OR a.artist <> b.artist) GROUP BY 1, 2, 3, 4), r AS (SELECT *, row_number() OVER (PARTITION "
+    "BY song, artist ORDER BY sessions DESC, other_song, other_artist) AS rank FROM p) SELECT song, artist, "
+    "CAST(rank AS INTEGER) AS rank, other_song, other_artist, sessions FROM r WHERE rank <= 5"
+)
+PLAYS_BY_RELEASE_DECADE_SQL = (
+    "{staged}{star} SELECT CASE WHEN k.year IS NULL OR k.year = 0 THEN 'unknown' ELSE CAST(k.year // 10 * 10 AS "
+    "VARCHAR) || 's' END AS decade, count(*) AS plays, count(DISTINCT f.song_id) AS songs FROM fact f JOIN "
+    "songs_keyed k ON f.song_id = k.song_id GROUP BY 1"
+)

@@ -130,3 +130,40 @@ def check_song_rows(raw: DataFrame) -> None:
     bad = {name: row[f"c{i}"] for i, (name, _) in enumerate(checks) if row[f"c{i}"]}
     if bad:
         raise ValueError(f"song catalogue fails its load checks: {bad}")
+
+
+def _clean_sql(c: str) -> str:
+    """DuckDB form of the text load rule for column ``c``."""
+    return (
+        f"CASE WHEN regexp_matches({c}, '^[ \\t\\r\\n]*$') THEN NULL WHEN strlen({c}) <= 256 THEN {c} "
+        f"ELSE left({c}, len(list_filter(range(1, length({c}) + 1), lambda i: strlen(left({c}, i)) <= 256))) END"
+    )
+
+
+def _number_sql(c: str, kind: str) -> str:
+    return f"CASE WHEN regexp_matches({c}, '^[ \\t\\r\\n]*$') THEN NULL ELSE CAST(CAST({c} AS DOUBLE) AS {kind}) END"
+
+
+# Staged events and songs as DuckDB common table expressions (a WITH prefix),
+# used by the reference SQL of the queries built on staging.
+STAGED_TABLES_SQL = (
+    "WITH staged_events AS (SELECT "
+    + ", ".join(
+        [_clean_sql(c) + f" AS {c}" for c in ["artist", "auth", "firstName", "gender"]]
+        + ["itemInSession AS iteminSession", _clean_sql("lastName") + " AS lastName", "length"]
+        + [_clean_sql(c) + f" AS {c}" for c in ["level", "location", "method", "page"]]
+        + [_number_sql("registration", "BIGINT") + " AS registration", "sessionId", _clean_sql("song") + " AS song"]
+        + ["status", "epoch_ms(ts) AS ts", _clean_sql("userAgent") + " AS userAgent"]
+        + [_number_sql("userId", "INTEGER") + " AS userId"]
+    )
+    + " FROM listen_events), staged_songs AS (SELECT num_songs, "
+    + ", ".join(
+        [_clean_sql("artist_id") + " AS artist_id"]
+        + [f"CAST(round({c}) AS DECIMAL(18,0)) AS {c}" for c in ["artist_latitude", "artist_longitude"]]
+        + [_clean_sql(c) + f" AS {c}" for c in ["artist_location", "artist_name", "song_id", "title"]]
+        + ["CAST(round(duration) AS DECIMAL(18,0)) AS duration", "year"]
+    )
+    + " FROM song_catalog)"
+)
+
+STAGE_SONGS_SQL = STAGED_TABLES_SQL + " SELECT * FROM staged_songs"

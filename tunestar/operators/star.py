@@ -157,3 +157,51 @@ def build_time(events: DataFrame) -> DataFrame:
 def build_time_from_plays(fact: DataFrame) -> DataFrame:
     """Every distinct start time of the fact (whole seconds)."""
     return time_rows(fact, "start_time")
+
+
+# Reference SQL (DuckDB) for the star tables, over the staged tables of
+# ``STAGED_TABLES_SQL``; each fragment continues that WITH clause.
+FACT_ROWS_SQL = (
+    ", fact AS (SELECT DISTINCT date_trunc('second', e.ts) AS start_time, CAST(e.userId AS VARCHAR) AS user_id, "
+    "e.level, s.song_id, s.artist_id, e.sessionId AS session_id, e.location, e.userAgent AS user_agent "
+    "FROM staged_events e JOIN staged_songs s ON e.song = s.title AND e.artist = s.artist_name "
+    "WHERE e.page = 'NextSong')"
+    ", songs AS (SELECT DISTINCT song_id, title, artist_id, year, duration FROM staged_songs WHERE song_id IS NOT NULL)"
+    ", artists AS (SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location, "
+    "artist_latitude AS latitude, artist_longitude AS longitude FROM staged_songs WHERE artist_id IS NOT NULL)"
+    ", artists_keyed AS (SELECT artist_id, name, location, latitude, longitude FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY artist_id ORDER BY name NULLS LAST, location NULLS LAST, latitude NULLS LAST, longitude NULLS LAST) AS rn "
+    "FROM artists) WHERE rn = 1)"
+    ", songs_keyed AS (SELECT song_id, title, artist_id, year, duration FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY song_id ORDER BY title NULLS LAST, artist_id NULLS LAST, year NULLS LAST, duration NULLS LAST) AS rn "
+    "FROM songs) WHERE rn = 1)"
+    ", time_rows AS (SELECT DISTINCT ts AS start_time FROM staged_events WHERE ts IS NOT NULL)"
+    ", play_times AS (SELECT DISTINCT start_time FROM fact WHERE start_time IS NOT NULL)"
+)
+
+_CALENDAR_SQL = (
+    "start_time, hour(start_time) AS hour, day(start_time) AS day, week(start_time) AS week, "
+    "month(start_time) AS month, year(start_time) AS year, CAST(dayofweek(start_time) AS VARCHAR) AS weekday"
+)
+
+BUILD_USERS_SQL = (
+    "{staged} SELECT DISTINCT userId AS user_id, firstName AS first_name, lastName AS last_name, gender, level "
+    "FROM staged_events WHERE userId IS NOT NULL"
+)
+BUILD_USERS_LATEST_SQL = (
+    "{staged} SELECT user_id, first_name, last_name, gender, level FROM (SELECT userId AS user_id, firstName AS "
+    "first_name, lastName AS last_name, gender, level, row_number() OVER (PARTITION BY userId ORDER BY ts DESC "
+    "NULLS LAST, firstName NULLS LAST, lastName NULLS LAST, gender NULLS LAST, level NULLS LAST) AS rn "
+    "FROM staged_events WHERE userId IS NOT NULL) WHERE rn = 1"
+)
+BUILD_SONGS_SQL = "{staged}{star} SELECT * FROM songs"
+BUILD_SONGS_KEYED_SQL = "{staged}{star} SELECT * FROM songs_keyed"
+BUILD_ARTISTS_SQL = "{staged}{star} SELECT * FROM artists"
+BUILD_ARTISTS_KEYED_SQL = "{staged}{star} SELECT * FROM artists_keyed"
+BUILD_TIME_SQL = "{staged}{star} SELECT " + _CALENDAR_SQL + " FROM time_rows"
+BUILD_TIME_FROM_PLAYS_SQL = "{staged}{star} SELECT " + _CALENDAR_SQL + " FROM play_times"
+NUMBER_SONGPLAYS_DENSE_SQL = (
+    "{staged}{star} SELECT row_number() OVER (ORDER BY start_time NULLS FIRST, user_id NULLS FIRST, level NULLS FIRST, "
+    "song_id NULLS FIRST, artist_id NULLS FIRST, session_id NULLS FIRST, location NULLS FIRST, user_agent NULLS FIRST) - 1 "
+    "AS songplay_id, * FROM fact"
+)

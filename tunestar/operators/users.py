@@ -181,3 +181,70 @@ def listening_streaks(raw: DataFrame) -> DataFrame:
         (-F.col("_b.neg_len")).cast("int").alias("longest_streak"),
         F.col("_b.start").alias("streak_start"),
     )
+
+
+# Reference SQL (DuckDB) for the per-user queries.
+_PLAYS = "(SELECT DISTINCT * FROM listen_events) WHERE page = 'NextSong'"
+USER_LISTENING_PROFILE_SQL = (
+    "SELECT userId AS user_id, count(*) AS plays, count(DISTINCT {'s': song, 'a': artist}) FILTER (WHERE song IS "
+    "NOT NULL AND artist IS NOT NULL) AS distinct_songs, count(DISTINCT artist) AS distinct_artists, sum(length) AS "
+    "seconds, count(DISTINCT sessionId) AS sessions, epoch_ms(min(ts)) AS first_play, epoch_ms(max(ts)) AS last_play "
+    "FROM " + _PLAYS + " AND userId <> '' GROUP BY userId"
+)
+REPEAT_LISTENS_SQL = (
+    "SELECT userId AS user_id, song, artist, count(*) AS plays, epoch_ms(min(ts)) AS first_play, epoch_ms(max(ts)) "
+    "AS last_play FROM " + _PLAYS + " AND userId <> '' AND song IS NOT NULL AND artist IS NOT NULL GROUP BY 1, 2, 3 "
+    "HAVING count(*) >= 5"
+)
+FREE_TO_PAID_CONVERSION_SQL = (
+    "WITH u AS (SELECT userId, min(ts) AS first_ts, min(ts) FILTER (WHERE level = 'paid') AS paid_ts, "
+    "arg_min(level, (ts, level)) AS first_level FROM listen_events WHERE userId <> '' AND ts IS NOT NULL AND level "
+    "IN ('free', 'paid') GROUP BY userId) SELECT userId AS user_id, epoch_ms(first_ts) AS first_seen, "
+    "epoch_ms(paid_ts) AS first_paid, (paid_ts - first_ts) / 86400000.0 AS days_to_convert FROM u "
+    "WHERE first_level = 'free' AND paid_ts IS NOT NULL"
+)
+CHURNED_USERS_SQL = (
+    "WITH c AS (SELECT userId, min(ts) AS at, arg_min(level, (ts, level)) AS level FROM listen_events WHERE "
+    "userId <> '' AND page = 'Cancellation Confirmation' AND ts IS NOT NULL GROUP BY userId), d AS (SELECT DISTINCT "
+    "* FROM listen_events WHERE userId IN (SELECT userId FROM c)) SELECT c.userId AS user_id, epoch_ms(c.at) AS "
+    "cancelled_at, c.level, (SELECT count(*) FROM d WHERE d.userId = c.userId AND d.page = 'NextSong' AND d.ts < "
+    "c.at) AS plays_before, (SELECT count(*) FROM d WHERE d.userId = c.userId AND d.ts > c.at) AS events_after FROM c"
+)
+_USER_DAYS = (
+    "(SELECT DISTINCT userId, CAST(epoch_ms(ts) AS DATE) AS day FROM listen_events WHERE userId <> '' AND ts IS "
+    "NOT NULL)"
+)
+WEEKLY_RETENTION_COHORTS_SQL = (
+    "WITH w AS (SELECT DISTINCT userId, CAST(date_trunc('week', day) AS DATE) AS wk FROM " + _USER_DAYS + "), "
+    "c AS (SELECT userId, min(wk) AS cohort_week FROM w GROUP BY userId), s AS (SELECT cohort_week, count(*) AS "
+    "cohort_size FROM c GROUP BY 1) SELECT c.cohort_week, CAST((w.wk - c.cohort_week) // 7 AS INTEGER) AS "
+    "week_offset, s.cohort_size, count(*) AS active_users FROM w JOIN c USING (userId) JOIN s USING (cohort_week) "
+    "GROUP BY 1, 2, 3"
+)
+NEW_VS_RETURNING_DAILY_SQL = (
+    "WITH d AS " + _USER_DAYS + ", f AS (SELECT userId, min(day) AS first_day FROM d GROUP BY userId) SELECT day AS "
+    "activity_date, count(*) FILTER (WHERE day = first_day) AS new_users, count(*) FILTER (WHERE day > first_day) "
+    "AS returning_users FROM d JOIN f USING (userId) GROUP BY day"
+)
+ROLLING_7DAY_ACTIVE_USERS_SQL = (
+    "WITH d AS " + _USER_DAYS + ", spine AS (SELECT CAST(generate_series AS DATE) AS activity_date FROM "
+    "generate_series(CAST((SELECT min(day) FROM d) AS TIMESTAMP), CAST((SELECT max(day) FROM d) AS TIMESTAMP), "
+    "INTERVAL 1 DAY)) SELECT s.activity_date, (SELECT count(*) FROM d WHERE d.day = s.activity_date) AS active_1d, "
+    "(SELECT count(DISTINCT userId) FROM d WHERE d.day BETWEEN s.activity_date - 6 AND s.activity_date) AS "
+    "active_7d FROM spine s"
+)
+CHURN_FEATURES_SQL = (
+    "SELECT userId AS user_id, bool_or(page = 'Cancellation Confirmation') AS churned, "
+    + ", ".join(f"count(*) FILTER (WHERE page = '{p}') AS {n}" for p, n in FEATURE_PAGES)
+    + ", count(DISTINCT sessionId) AS sessions, count(DISTINCT CAST(epoch_ms(ts) AS DATE)) AS active_days, "
+    "sum(length) AS seconds, coalesce(arg_max(level = 'paid', (ts, level = 'paid')) FILTER (WHERE ts IS NOT NULL), "
+    "false) AS paid, min(gender) AS gender FROM (SELECT DISTINCT * FROM listen_events) WHERE userId <> '' "
+    "GROUP BY userId"
+)
+LISTENING_STREAKS_SQL = (
+    "WITH d AS (SELECT DISTINCT userId, CAST(epoch_ms(ts) AS DATE) AS day FROM listen_events WHERE page = "
+    "'NextSong' AND userId <> '' AND ts IS NOT NULL), g AS (SELECT userId, day, day - CAST(row_number() OVER "
+    "(PARTITION BY userId ORDER BY day) AS INTEGER) AS grp FROM d), s AS (SELECT userId, grp, count(*) AS len, "
+    "min(day) AS start FROM g GROUP BY 1, 2) SELECT userId AS user_id, CAST(sum(len) AS BIGINT) AS active_days, "
+    "CAST(max(len) AS INTEGER) AS longest_streak, arg_min(start, (-len, start)) AS streak_start FROM s GROUP BY userId"
+)
