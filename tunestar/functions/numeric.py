@@ -37,8 +37,9 @@ def integer_problem(c: Column, kind: str) -> Column:
 
 
 def integer_value(c: Column, kind: str) -> Column:
-    """The whole number of a checked value; NULL for blank text."""
-    return _decimal(_as_text(c)).try_cast(kind)
+    """The whole number of a value; NULL for blank text or a value that has none."""
+    d = _decimal(_as_text(c))
+    return F.when(d == F.floor(d), d).try_cast(kind)
 
 
 def double_problem(c: Column) -> Column:
