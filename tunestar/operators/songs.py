@@ -77,7 +77,12 @@ def song_feedback(raw: DataFrame) -> DataFrame:
     partitioned by session, one listening session per group.
     """
     rows = unique_rows(raw)
-    order = Window.partitionBy(*session_key()).orderBy(F.col("itemInSession"), F.col("ts").asc_nulls_last())
+    # Rows tied on (itemInSession, ts) are ordered by page, song and artist so
+    # the credit does not depend on the order rows happen to arrive in.
+    order = Window.partitionBy(*session_key()).orderBy(
+        F.col("itemInSession"), F.col("ts").asc_nulls_last(), F.col("page").asc_nulls_last(),
+        F.col("song").asc_nulls_last(), F.col("artist").asc_nulls_last(),
+    )
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     playing = F.last(F.when(is_play(), F.struct("song", "artist")), ignorenulls=True).over(before)
     marked = rows.select(
@@ -143,7 +148,8 @@ WEEKLY_SONG_TRENDS_SQL = (
 )
 SONG_FEEDBACK_SQL = (
     "WITH o AS (SELECT page, song, artist, last(CASE WHEN page = 'NextSong' THEN {'song': song, 'artist': artist} "
-    "END IGNORE NULLS) OVER (PARTITION BY sessionId, userId ORDER BY itemInSession, ts NULLS LAST ROWS BETWEEN "
+    "END IGNORE NULLS) OVER (PARTITION BY sessionId, userId ORDER BY itemInSession, ts NULLS LAST, page NULLS LAST, "
+    "song NULLS LAST, artist NULLS LAST ROWS BETWEEN "
     "UNBOUNDED PRECEDING AND 1 PRECEDING) AS playing FROM (SELECT DISTINCT * FROM listen_events)), c AS (SELECT "
     "CASE WHEN page = 'NextSong' THEN song ELSE playing.song END AS song, CASE WHEN page = 'NextSong' THEN artist "
     "ELSE playing.artist END AS artist, page FROM o WHERE page = 'NextSong' OR (page IN ('Thumbs Up', 'Thumbs Down', "
