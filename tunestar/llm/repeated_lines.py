@@ -25,13 +25,17 @@ MIN_WORDS_EDITED = 10
 """Shorter lines are repeats only of equal lines."""
 
 _SPACE = r"[\x09-\x0D\x20]+"
-_ENOUGH = rf"^[\x09-\x0D\x20]*([^\x09-\x0D\x20]+{_SPACE}){{{MIN_WORDS - 1}}}[^\x09-\x0D\x20]"
 _LINE = ["doc_id", "line_no"]
 
 
+def _has_words(least: int) -> Column:
+    """Whether the line has that many words; reads no further than needed."""
+    return F.col("line").rlike(rf"^[\x09-\x0D\x20]*([^\x09-\x0D\x20]+{_SPACE}){{{least - 1}}}[^\x09-\x0D\x20]")
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     lines = docs.select(F.col("doc_id").cast("bigint"), F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(_ENOUGH))
+    return lines.where(_has_words(MIN_WORDS))
 
 
 def _hashed(lines: DataFrame) -> DataFrame:
@@ -47,11 +51,12 @@ def _sample(hashes: Column, length: Column) -> Column:
 def _versions(lines: DataFrame) -> DataFrame:
     """One row per line and hashed version."""
     words = F.array_remove(F.split("line", _SPACE), "")
-    hashed = lines.select(*_LINE, F.transform(words, lambda w: F.xxhash64(w)).alias("hashes"))
-    length = F.size("hashes")
-    sampled = hashed.where(length >= MIN_WORDS_EDITED).select(
-        *_LINE, length.alias("n"), _sample(F.col("hashes"), length).alias("whole"), _sample(F.col("hashes"), length - 1).alias("less")
-    )
+    hashed = lines.where(_has_words(MIN_WORDS_EDITED)).select(*_LINE, F.transform(words, lambda w: F.xxhash64(w)).alias("hashes"))
+    length, n = F.size("hashes"), F.col("n")
+    whole = hashed.select(*_LINE, "hashes", length.alias("n"), _sample(F.col("hashes"), length).alias("whole"))
+    # One word less is sampled differently only just below a power of two.
+    less = F.when(n.bitwiseAND(n - 1) != 0, F.col("whole")).otherwise(_sample(F.col("hashes"), n - 1))
+    sampled = whole.select(*_LINE, "n", "whole", less.alias("less"))
 
     def total(hashes: str) -> Column:
         return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda a, h: a.bitwiseXOR(h))
