@@ -1,10 +1,11 @@
 """Dense ids, incremental loads, keyed merges and level history."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import EVENTS, events_df, songs_df
-from tunestar.operators import ids, staging, star
-from tunestar.plans import incremental
+from tunestar.operators import ids, quality, staging, star
+from tunestar.plans import incremental, loads, refresh
 from tunestar.warehouse import Warehouse
 
 
@@ -31,7 +32,7 @@ def test_incremental_load_is_exactly_once(spark, scratch):
     again = incremental.incremental_daily_load(wh, raw, files_per_batch=1)
     assert sorted(first.collect()) == sorted(again.collect())
     assert sum(r["rows_loaded"] for r in again.collect()) == 10
-    staged = incremental.staged_rows(wh)
+    staged = loads.staged_events(wh)
     assert staged.count() == 10
     assert staged.select("event_id").distinct().count() == 10
 
@@ -39,8 +40,8 @@ def test_incremental_load_is_exactly_once(spark, scratch):
 def test_upsert_users_matches_latest(spark, scratch):
     wh = Warehouse(spark, scratch)
     raw = _days(spark)
-    merged = incremental.upsert_users(wh, raw, files_per_batch=1)
-    again = incremental.upsert_users(wh, raw, files_per_batch=1)
+    merged = incremental.upsert_users(wh, raw)
+    again = incremental.upsert_users(wh, raw)
     expect = star.latest_users(staging.stage_events(raw))
     assert sorted(merged.collect()) == sorted(expect.collect()) == sorted(again.collect())
 
@@ -66,3 +67,50 @@ def test_level_history(spark):
     ida = [(p["level"], p["is_current"]) for p in periods if p["user_id"] == 10]
     assert ida == [("free", False), ("paid", True)]
     assert sum(1 for p in periods if p["is_current"]) == 3
+
+
+def test_loads_share_one_table(spark, scratch):
+    wh, raw = Warehouse(spark, scratch), _days(spark)
+    first_day = raw.filter("file_path LIKE '%-12-events.json'")
+    incremental.incremental_daily_load(wh, first_day)
+    refresh.load_staging(wh, first_day, songs_df(spark))
+    loads.add_events(wh, staging.stage_events(first_day.limit(1)), "lines-a")
+    incremental.incremental_daily_load(wh, raw)
+    staged = loads.staged_events(wh)
+    assert staged.count() == staged.select("event_id").distinct().count() == 11
+    assert loads.staged_events(wh, "lines-a").count() == 1
+    assert incremental.incremental_daily_load(wh, raw).count() == 3
+
+
+def test_stopped_replacement_leaves_the_table(spark, scratch):
+    wh, raw = Warehouse(spark, scratch), _days(spark)
+    users = sorted(incremental.upsert_users(wh, raw).collect())
+    broken = wh.read("users_latest").select(F.raise_error(F.lit("stopped")).alias("user_id"))
+    with pytest.raises(Exception, match="stopped"):
+        wh.replace("users_latest", broken)
+    assert sorted(wh.read("users_latest").collect()) == users
+    assert sorted(wh.replace("users_latest", wh.read("users_latest")).collect()) == users
+
+
+def test_empty_tables_can_be_read(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    none = staging.stage_events(_days(spark).filter("false"))
+    loads.add_events(wh, none, "nothing")
+    assert loads.staged_events(wh).count() == 0
+
+
+def test_counts_of_shared_and_respelled_titles(spark):
+    # One song under two spellings, and a title shared by two songs.
+    plays = events_df(spark, [dict(e, song=s, artist="A", ts=e["ts"] + i) for i, (e, s) in enumerate(zip(EVENTS, ["One", "One", "Two", "Both", "Both"]))])
+    plays = staging.stage_events(plays.filter("page = 'NextSong'"))
+    songs = spark.createDataFrame(
+        [("S1", "One", "A", "A1"), ("S1", "ONE", "A", "A1"), ("S1", "Both", "A", "A1"), ("S2", "Both", "A", "A1")],
+        "song_id string, title string, artist_name string, artist_id string",
+    )
+    both = plays.filter("song = 'Both'").count()
+    ones = plays.filter("song = 'One'").count()
+    found = {r["song_id"]: r["plays_normalized"] for r in quality.normalized_catalog_match(plays, songs).collect()}
+    assert found["S1"] == ones + both
+    pair = quality.ambiguous_catalog_matches(plays, songs).collect()
+    rows = plays.filter("song = 'Both'").selectExpr("date_trunc('second', ts) t", "userId", "level", "sessionId").distinct().count()
+    assert [(r["title"], r["plays"], r["fact_rows"]) for r in pair] == [("Both", both, 2 * rows)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tunestar.schemas import TEXT_WIDTH
 
 # Empty or only space, tab, carriage return and line feed.
-_BLANK = r"^[ \t\r\n]*$"
+_BLANK = r"\A[ \t\r\n]*\z"
 
 
 def blank_to_null(c: Column) -> Column:

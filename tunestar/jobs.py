@@ -9,6 +9,8 @@ or under a fresh folder in the shared checkpoint folder when it is unset.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from tunestar.operators import (
     activity, checks, fuzzy, graph, ids, ingest, models, quality, reports, sketches, staging, star, users,
 )
 from tunestar.operators import songs as songs_ops
-from tunestar.plans import incremental, refresh
+from tunestar.plans import incremental, loads, refresh
 from tunestar.sources import tables
 from tunestar.warehouse import Warehouse, guard_required
 
@@ -49,7 +51,7 @@ def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark, "stage-events")
     raw = tables.listen_events(spark, data_dir)
     staging.check_event_numbers(raw)
-    return wh.replace("staging_events", guard_required(staging.stage_events(raw), "staging_events"))
+    return loads.refresh_events(wh, raw)
 
 
 def stage_songs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +220,7 @@ def catalog_match_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ambiguous_catalog_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     events, songs = staged_events(spark, data_dir), staged_songs(spark, data_dir)
-    return quality.ambiguous_catalog_matches(events, songs, star.build_songplays(events, songs))
+    return quality.ambiguous_catalog_matches(events, songs)
 
 
 def normalized_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,9 +242,10 @@ def load_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark, "event-lines")
     lines, manifest = tables.log_lines(spark, data_dir), tables.json_paths(spark, data_dir)
     ingest.manifest_paths(manifest)
-    wh.append("staging_events", ingest.load_event_lines(lines, manifest))
+    load = f"lines-{uuid.uuid4().hex}"
+    loads.add_events(wh, ingest.load_event_lines(lines, manifest), load)
     wh.append("event_lines_quarantine", ingest.bad_event_lines(lines, manifest))
-    return wh.read("staging_events")
+    return loads.staged_events(wh, load)
 
 
 def quarantine_bad_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:

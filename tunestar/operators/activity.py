@@ -82,7 +82,7 @@ def _first_marker(text, markers):
 
 def user_agent_breakdown(raw: DataFrame) -> DataFrame:
     """Users and plays per browser family and operating system."""
-    rows = unique_rows(raw).filter(F.col("userAgent").isNotNull())
+    rows = unique_rows(raw.filter(F.col("userAgent").isNotNull()))
     agent = F.col("userAgent")
     return rows.groupBy(
         _first_marker(agent, BROWSERS).alias("browser"),

@@ -26,13 +26,19 @@ def event_date() -> Column:
 
 
 def unique_rows(raw: DataFrame) -> DataFrame:
-    """The log with rows equal in every column (NULLs equal) counted once."""
-    return raw.distinct()
+    """The log with rows equal in every column (NULLs equal) counted once.
+
+    Rows are compared by two hashes of all columns and of which of them are NULL, so
+    only the hashes and the columns that the query uses are shuffled.
+    """
+    values = [F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in raw.columns]), *raw.columns]
+    keys = {f"_row_{i}": F.xxhash64(F.lit(i), *values) for i in (0, 1)}
+    return raw.withColumns(keys).dropDuplicates(list(keys)).drop(*keys)
 
 
 def plays(raw: DataFrame, distinct: bool = True) -> DataFrame:
-    rows = unique_rows(raw) if distinct else raw
-    return rows.filter(is_play())
+    rows = raw.filter(is_play())
+    return unique_rows(rows) if distinct else rows
 
 
 def session_key() -> list[str]:

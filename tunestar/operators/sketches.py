@@ -1,5 +1,5 @@
 """Cheap estimates at scale: distinct counts, quantiles, heavy hitters, and
-similar listener pairs by MinHash banding.
+similar listener pairs by prefix filtering.
 
 HyperLogLog++ (``approx_count_distinct``) and the Greenwald-Khanna quantile
 summary (``percentile_approx``) are mergeable aggregates: each task keeps a
@@ -76,48 +76,28 @@ def approx_heavy_hitter_songs(raw: DataFrame, share: float = 0.001) -> DataFrame
     return out.select("song", "artist", "plays_estimate", (F.col("plays_estimate") / F.col("_n")).alias("share"))
 
 
-def similar_listeners(
-    raw: DataFrame,
-    min_artists: int = 10,
-    threshold: float = 0.5,
-    bands: int = 40,
-    rows_per_band: int = 4,
-) -> DataFrame:
-    """Pairs of users whose played-artist sets have Jaccard index >= ``threshold``.
-
-    MinHash signatures (``bands * rows_per_band`` hash functions, each a
-    minimum of a seeded hash over the user's artists) are cut into bands; two
-    users become candidates when all rows of some band agree. A pair with
-    similarity s is missed with probability (1 - s**r)**b: below 2e-4 at
-    s = 0.6 with the defaults. Candidates are scored exactly from the artist
-    sets, so every reported similarity is exact.
+def similar_listeners(raw: DataFrame, min_artists: int = 10, threshold: float = 0.6) -> DataFrame:
+    """Every pair of users whose played-artist sets have Jaccard index >= ``threshold``.
+
+    Each user's artists are sorted from the least to the most widely played. Of two
+    sets that similar, the first n - ceil(threshold * n) + 1 artists of each (n its
+    size) have one in common, so joining on those finds all pairs, and popular artists
+    rarely take part in the join. Sizes must fit the threshold too. Similarities are exact.
     """
-    user_artists = raw.filter(is_play() & has_user() & F.col("artist").isNotNull()).select(
-        F.col("userId").alias("user"), "artist"
-    ).distinct()
-    sets = user_artists.groupBy("user").agg(F.array_sort(F.collect_list("artist")).alias("artists")).filter(
-        F.size("artists") >= min_artists
-    )
-    n_hash = bands * rows_per_band
-    hashed = user_artists.join(sets.select("user"), "user", "left_semi").select(
-        "user", *[F.xxhash64(F.lit(i), F.col("artist")).alias(f"h{i}") for i in range(n_hash)]
-    )
-    sig = hashed.groupBy("user").agg(*[F.min(f"h{i}").alias(f"h{i}") for i in range(n_hash)])
-    band_keys = [
-        F.struct(
-            F.lit(b).alias("band"),
-            F.xxhash64(*[F.col(f"h{b * rows_per_band + j}") for j in range(rows_per_band)]).alias("key"),
-        )
-        for b in range(bands)
-    ]
-    buckets = sig.select("user", F.explode(F.array(*band_keys)).alias("_b")).select(
-        "user", F.col("_b.band").alias("band"), F.col("_b.key").alias("key")
-    )
-    left = buckets.select(F.col("user").alias("user_a"), "band", "key")
-    right = buckets.select(F.col("user").alias("user_b"), "band", "key")
-    candidates = left.join(right, ["band", "key"]).filter(F.col("user_a") < F.col("user_b")).select(
-        "user_a", "user_b"
-    ).distinct()
+    played = raw.filter(is_play() & has_user() & F.col("artist").isNotNull())
+    user_artists = played.select(F.col("userId").alias("user"), "artist").distinct()
+    spread = user_artists.groupBy("artist").agg(F.count(F.lit(1)).alias("users"))
+    ranked = F.array_sort(F.collect_list(F.struct("users", "artist")))["artist"]
+    sets = user_artists.join(spread, "artist").groupBy("user").agg(ranked.alias("artists"))
+    sets = sets.filter(F.size("artists") >= min_artists)
+    size = F.size("artists")
+    # A hair less than the threshold, so that rounding never shortens a prefix.
+    prefix = F.slice("artists", F.lit(1), (size - F.ceil(size * (threshold - 1e-9)) + 1).cast("int"))
+    heads = sets.select("user", size.alias("size"), F.explode(prefix).alias("artist"))
+    left, right = heads.toDF("user_a", "size_a", "artist"), heads.toDF("user_b", "size_b", "artist")
+    fits = F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * (threshold - 1e-9)
+    candidates = left.join(right, "artist").filter((F.col("user_a") < F.col("user_b")) & fits)
+    candidates = candidates.select("user_a", "user_b").distinct()
     a = sets.select(F.col("user").alias("user_a"), F.col("artists").alias("set_a"))
     b = sets.select(F.col("user").alias("user_b"), F.col("artists").alias("set_b"))
     scored = candidates.join(a, "user_a").join(b, "user_b").select(

@@ -47,8 +47,8 @@ def match_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
     )
 
 
-def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """The fact's eight columns, distinct, without an id."""
+def songplay_rows(events: DataFrame, songs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The fact's eight columns and those to ``keep``, distinct, without an id."""
     pairs = match_plays(events, songs)
     return pairs.select(
         to_second(F.col("ts")).alias("start_time"),
@@ -59,6 +59,7 @@ def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
         F.col("sessionId").alias("session_id"),
         "location",
         F.col("userAgent").alias("user_agent"),
+        *keep,
     ).distinct()
 
 

@@ -48,11 +48,9 @@ def repeat_listens(raw: DataFrame, min_plays: int = 5) -> DataFrame:
 def free_to_paid_conversion(raw: DataFrame) -> DataFrame:
     """Users whose earliest level is free and who later pay; time to convert."""
     rows = raw.filter(has_user() & F.col("ts").isNotNull() & F.col("level").isin("free", "paid"))
-    per_user = rows.groupBy(F.col("userId").alias("user_id")).agg(
-        F.min(F.struct("ts", "level")).alias("_first"),
-        F.min(F.when(F.col("level") == "paid", F.col("ts"))).alias("_paid"),
-    )
-    converted = per_user.filter((F.col("_first.level") == "free") & F.col("_paid").isNotNull())
+    first = rows.groupBy("userId").agg(F.min(F.struct("ts", "level")).alias("_first")).filter("_first.level = 'free'")
+    later = rows.filter("level = 'paid'").join(first, "userId").filter(F.col("ts") > F.col("_first.ts"))
+    converted = later.groupBy(F.col("userId").alias("user_id"), "_first").agg(F.min("ts").alias("_paid"))
     return converted.select(
         "user_id",
         F.timestamp_millis("_first.ts").alias("first_seen"),
@@ -138,7 +136,7 @@ FEATURE_PAGES = [
 
 def churn_features(raw: DataFrame) -> DataFrame:
     """One row per user of activity counts and the churn label."""
-    rows = unique_rows(raw).filter(has_user())
+    rows = unique_rows(raw.filter(has_user()))
     page = F.col("page")
     latest = F.max(F.when(F.col("ts").isNotNull(), F.struct(F.col("ts"), (F.col("level") == "paid").alias("paid"))))
     out = rows.groupBy(F.col("userId").alias("user_id")).agg(

@@ -1,12 +1,11 @@
 """Incremental loads: daily appends, keyed merges and slowly changing history.
 
-Restart safety comes from two rules. A batch of files is written with dynamic
-partition overwrite on its ``load_file`` partitions, so rewriting a batch after
-a stop replaces exactly what that batch wrote and never duplicates it. The
-ledger of loaded files is written after the batch commits, so a file is only
+Restart safety comes from two rules. A batch of files is one partition of the
+table, so rewriting a batch after a stop replaces exactly what that batch wrote.
+The ledger of loaded files is written after the batch commits, so a file is only
 skipped once its rows are durable. Keyed tables are merged by recomputing the
-winner per key over (stored rows, new rows), which is idempotent; the merged
-result is checkpointed before it replaces the stored table it was read from.
+winner per key over (stored rows, new rows), which is idempotent; the result is
+written as the table's next version.
 """
 
 from __future__ import annotations
@@ -16,28 +15,9 @@ from pyspark.sql import functions as F
 
 from tunestar.operators import ingest, staging, star
 from tunestar.operators.pick import asc_nulls_last, desc_time, pick_first
+from tunestar.plans.loads import LEDGER, LEDGER_SCHEMA, STAGING, add_events, loaded_files
 from tunestar.warehouse import Warehouse
 
-LEDGER = "staging_events_files"
-FILE_PARTITION = "load_file"
-
-# Ids of a batch: the batch number in the high bits above Spark's
-# monotonically increasing id (partition index << 33 | row in partition),
-# unique while a batch has fewer than 2**15 partitions.
-_BATCH_SHIFT = 48
-
-
-def _dynamic_overwrite(wh: Warehouse, name: str, df: DataFrame, partition: str) -> None:
-    wh.replace_partitions(name, df, [partition])
-
-
-def loaded_files(wh: Warehouse, ledger: str = LEDGER) -> DataFrame:
-    spark = wh.spark
-    if not wh.exists(ledger):
-        return spark.createDataFrame([], "file_path string, rows_loaded bigint, batch bigint")
-    return wh.read(ledger).dropDuplicates(["file_path"])
-
-
 def pending_files(raw: DataFrame, done: DataFrame) -> list[tuple[str, int]]:
     """(file_path, rows) of files not yet loaded, ascending.
 
@@ -48,39 +28,32 @@ def pending_files(raw: DataFrame, done: DataFrame) -> list[tuple[str, int]]:
     return [(r["file_path"], r["rows"]) for r in todo.collect()]
 
 
+def _note_loaded(wh: Warehouse, ledger: str, table: str, batch: list[tuple[str, int]], number: int) -> None:
+    rows = [(f, n, number, wh.version(table)) for f, n in batch]
+    wh.append(ledger, wh.spark.createDataFrame(rows, LEDGER_SCHEMA))
+
+
 def incremental_daily_load(wh: Warehouse, raw: DataFrame, files_per_batch: int = 31) -> DataFrame:
     """Append the log to staging_events file by file, each file exactly once.
 
-    Files go in ascending file_path order, ``files_per_batch`` per Spark job.
-    Returns the ledger: one row per loaded file with the rows it held.
+    Files go in ascending file_path order, ``files_per_batch`` per Spark job; a batch
+    that was stopped is written again in its place. Returns the ledger: one row per
+    loaded file with the rows it held.
     """
-    staging.check_event_numbers(raw)
     done = loaded_files(wh)
-    next_batch = (done.agg(F.max("batch")).first()[0] or 0) + 1
     todo = pending_files(raw, done)
+    if todo:
+        staging.check_event_numbers(raw.join(done, "file_path", "left_anti"))
+    number = (done.agg(F.max("batch")).first()[0] or 0) + 1
     for start in range(0, len(todo), files_per_batch):
         batch = todo[start:start + files_per_batch]
         rows = raw.filter(F.col("file_path").isin([f for f, _ in batch]))
-        staged = staging.stage_events(rows, keep=["file_path"])
-        staged = staged.select(
-            (F.col("event_id") + F.lit(next_batch << _BATCH_SHIFT)).alias("event_id"),
-            *[c for c in staged.columns if c not in ("event_id", "file_path")],
-            F.col("file_path").alias(FILE_PARTITION),
-        )
-        _dynamic_overwrite(wh, "staging_events", staged, FILE_PARTITION)
-        ledger = wh.spark.createDataFrame(
-            [(f, n, next_batch) for f, n in batch], "file_path string, rows_loaded bigint, batch bigint"
-        )
-        wh.append(LEDGER, ledger)
-        next_batch += 1
+        add_events(wh, staging.stage_events(rows), f"batch-{number}")
+        _note_loaded(wh, LEDGER, STAGING, batch, number)
+        number += 1
     return loaded_files(wh).select("file_path", "rows_loaded")
 
 
-def staged_rows(wh: Warehouse) -> DataFrame:
-    """The incrementally loaded staging_events, without the file partition."""
-    return wh.read("staging_events").drop(FILE_PARTITION)
-
-
 def merge_latest_users(current: DataFrame | None, events: DataFrame) -> DataFrame:
     """Users keyed by user_id holding their latest attributes and ``last_seen``.
 
@@ -95,34 +68,32 @@ def merge_latest_users(current: DataFrame | None, events: DataFrame) -> DataFram
     return pick_first(rows, ["user_id"], order, star.USER_ATTRIBUTES + ["last_seen"])
 
 
-def upsert_users(wh: Warehouse, raw: DataFrame, files_per_batch: int = 31, table: str = "users_latest") -> DataFrame:
-    """Merge the log into a one-row-per-user table, file batches in ascending order."""
+def upsert_users(wh: Warehouse, raw: DataFrame, table: str = "users_latest") -> DataFrame:
+    """Merge the log files not merged yet into a one-row-per-user table.
+
+    The latest event wins whatever the order of files, so all of them are merged in
+    one pass. A stop before the files are noted repeats the merge, which changes nothing.
+    """
     ledger = table + "_files"
-    staging.check_event_numbers(raw)
-    done = loaded_files(wh, ledger)
+    done = wh.read(ledger, LEDGER_SCHEMA) if wh.exists(ledger) else wh.spark.createDataFrame([], LEDGER_SCHEMA)
     todo = pending_files(raw, done)
-    for start in range(0, len(todo), files_per_batch):
-        batch = todo[start:start + files_per_batch]
-        events = staging.stage_events(raw.filter(F.col("file_path").isin([f for f, _ in batch])))
+    if todo:
+        fresh = raw.join(done.select("file_path"), "file_path", "left_anti")
+        staging.check_event_numbers(fresh)
         current = wh.read(table) if wh.exists(table) else None
-        merged = merge_latest_users(current, events).checkpoint()
-        wh.replace(table, merged)
-        wh.append(ledger, wh.spark.createDataFrame(
-            [(f, n, 0) for f, n in batch], "file_path string, rows_loaded bigint, batch bigint"
-        ))
+        wh.replace(table, merge_latest_users(current, staging.stage_events(fresh)))
+        _note_loaded(wh, ledger, table, todo, 0)
     return wh.read(table)
 
 
 def merge_song_delivery(wh: Warehouse, catalog: DataFrame, files: DataFrame, table: str = "songs_keyed") -> DataFrame:
-    """Upsert accepted song files into the keyed songs table; quarantine the rest."""
-    if not wh.exists(table):
-        wh.replace(table, star.build_songs_keyed(staging.stage_songs(catalog)))
+    """Keyed songs of the catalogue with accepted song files upserted; the rest is quarantined."""
+    base = star.build_songs_keyed(staging.stage_songs(catalog))
     delivered = ingest.load_song_files(files).filter(F.col("song_id").isNotNull())
     wh.replace(table + "_quarantine", ingest.bad_song_files(files))
     incoming = star.keyed_songs(delivered.select("song_id", *star.SONG_ATTRIBUTES))
-    kept = wh.read(table).join(incoming.select("song_id"), "song_id", "left_anti")
-    merged = kept.unionByName(incoming).checkpoint()
-    return wh.replace(table, merged)
+    kept = base.join(incoming.select("song_id"), "song_id", "left_anti")
+    return wh.replace(table, kept.unionByName(incoming))
 
 
 def level_history(events: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.operators import reports, staging, star
+from tunestar.plans import loads
 from tunestar.warehouse import Warehouse, guard_required
 
 STAR_TABLES = ["songplays", "users", "songs", "artists", "time"]
@@ -23,7 +24,7 @@ def load_staging(wh: Warehouse, raw_events: DataFrame, raw_songs: DataFrame) ->
     """Check, then replace staging_events and staging_songs."""
     staging.check_event_numbers(raw_events)
     staging.check_song_rows(raw_songs)
-    wh.replace("staging_events", guard_required(staging.stage_events(raw_events), "staging_events"))
+    loads.refresh_events(wh, raw_events)
     wh.replace("staging_songs", guard_required(staging.stage_songs(raw_songs), "staging_songs"))
 
 
@@ -40,7 +41,7 @@ def star_tables(events: DataFrame, songs: DataFrame) -> dict[str, DataFrame]:
 
 def build_star(wh: Warehouse) -> None:
     """Replace the five star tables from the stored staging tables."""
-    tables = star_tables(wh.read("staging_events"), wh.read("staging_songs"))
+    tables = star_tables(loads.staged_events(wh), wh.read("staging_songs"))
     for name in STAR_TABLES:
         wh.replace(name, guard_required(tables[name], name))
 
@@ -86,7 +87,7 @@ def write_clustered(wh: Warehouse, prefix: str = "clustered_", partitions: int |
         "artists": lambda df: df.repartition(n, "artist_id"),
     }
     for name, layout in layouts.items():
-        wh.replace(prefix + name, layout(wh.read(name)))
+        wh.replace(prefix + name, layout(wh.read(name).drop(loads.LOAD)))
     return spark.createDataFrame(
         [(name, wh.read(prefix + name).count()) for name in layouts],
         "table_name string, row_count bigint",
@@ -100,7 +101,7 @@ def write_plays_partitioned(wh: Warehouse, fact: DataFrame, name: str = "songpla
     and leaves other months alone. Returns rows per partition written.
     """
     out = fact.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time"))
-    wh.replace_partitions(name, out.repartition("year", "month"), ["year", "month"])
+    wh.replace_partitions(name, out.hint("rebalance", "year", "month"), ["year", "month"])
     written = out.select("year", "month").distinct()
     stored = wh.read(name).groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
     same = stored["year"].eqNullSafe(written["year"]) & stored["month"].eqNullSafe(written["month"])

@@ -9,17 +9,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+SPREAD = "tunestar.scan.partitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
+    """Deal a scan out over the number of partitions that the session asks for.
 
-    A delivery that is a single Parquet row group scans as one task, which
-    would run every per-row expression on one core. Large deliveries split
-    into many more partitions than cores, so this is a no-op at scale.
+    Off unless ``tunestar.scan.partitions`` is set. It helps with small deliveries
+    that are a single Parquet row group, which one core would read and parse alone.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get(SPREAD, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

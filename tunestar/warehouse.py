@@ -5,33 +5,69 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.schemas import REQUIRED_COLUMNS
+from pyspark.sql.types import StructType
+
+from tunestar.schemas import REQUIRED_COLUMNS, TABLES
 
 
 class Warehouse:
-    """Named Parquet tables under ``root`` (any Hadoop-compatible URI)."""
+    """Named Parquet tables under ``root`` (any Hadoop-compatible URI).
+
+    A table's folder holds numbered versions. Replacing a table writes the next
+    version, and readers take the last one that was written to its end, so a stopped
+    write leaves the table as it was and a query may read the table it replaces.
+    Earlier versions stay until the deployment's retention removes them.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, name: str) -> str:
+    def folder(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _versions(self, name: str) -> dict[int, bool]:
+        """Version numbers of a table, and whether each is complete."""
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        folder = hadoop.Path(self.folder(name))
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(folder):
+            return {}
+        paths = [status.getPath() for status in fs.listStatus(folder)]
+        return {int(p.getName()[1:]): fs.exists(hadoop.Path(p, "_SUCCESS")) for p in paths if p.getName()[1:].isdigit()}
+
+    def version(self, name: str) -> int:
+        """The version readers see; 0 if there is none."""
+        return max((n for n, complete in self._versions(name).items() if complete), default=0)
+
+    def next_version(self, name: str) -> int:
+        return max(self._versions(name), default=0) + 1
+
+    def path(self, name: str, version: int | None = None) -> str:
+        return f"{self.folder(name)}/v{version or self.version(name)}"
+
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return p.getFileSystem(conf).exists(p)
+        return self.version(name) > 0
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """The table's rows; tables with a declared schema may be empty."""
+        schema = schema or TABLES.get(name)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self.path(name))
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
+    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the table's whole new content."""
-        df.write.mode("overwrite").parquet(self.path(name))
+        df.write.partitionBy(*partition_by or []).parquet(self.path(name, self.next_version(name)))
         return self.read(name)
 
+    def _open(self, name: str) -> str:
+        """Path of the current version; an empty first one if there is none."""
+        if not self.exists(name):
+            hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+            marker = hadoop.Path(self.path(name, self.next_version(name)), "_SUCCESS")
+            marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(marker).close()
+        return self.path(name)
+
     def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
         """Replace only the partitions present in ``df`` (dynamic overwrite).
 
@@ -42,11 +78,11 @@ class Warehouse:
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
-            .parquet(self.path(name))
+            .parquet(self._open(name))
         )
 
     def append(self, name: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(self.path(name))
+        df.write.mode("append").parquet(self._open(name))
 
 
 def guard_required(df: DataFrame, table: str) -> DataFrame:
