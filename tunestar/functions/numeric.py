@@ -17,8 +17,12 @@ from tunestar.functions.text import blank_to_null
 _RANGES = {
     "int": (-(2**31), 2**31 - 1),
     "bigint": (-(2**63), 2**63 - 1),
+    # Epoch milliseconds of the years 1 to 9999, which timestamps can hold.
+    "timestamp": (-62_135_596_800_000, 253_402_300_799_999),
 }
 
+_NUMBER = r"\A[ \t\r\n]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\r\n]*\z"
+
 
 def _as_text(c: Column) -> Column:
     return blank_to_null(c.cast("string"))
@@ -28,6 +32,17 @@ def _decimal(text: Column) -> Column:
     return text.try_cast("decimal(38,18)")
 
 
+def read_number(text: Column) -> Column:
+    """The number in a text, exact up to 18 decimals; NULL for other text."""
+    return _decimal(blank_to_null(text))
+
+
+def is_whole(number: Column, kind: str) -> Column:
+    """Whether a number is whole and in range of ``kind``; NULL for NULL."""
+    lo, hi = _RANGES[kind]
+    return (number == F.floor(number)) & number.between(F.lit(lo), F.lit(hi))
+
+
 def integer_problem(c: Column, kind: str) -> Column:
     """True where a non-blank value is not a whole number in range of ``kind``."""
     text = _as_text(c)
@@ -43,9 +58,9 @@ def integer_value(c: Column, kind: str) -> Column:
 
 
 def double_problem(c: Column) -> Column:
-    """True where a non-blank value does not read as a decimal number."""
+    """True where a non-blank value is not a number that a double can hold."""
     text = _as_text(c)
-    return text.isNotNull() & text.try_cast("decimal(38,0)").isNull()
+    return text.isNotNull() & (~text.rlike(_NUMBER) | F.isnan(double_value(c)) | (F.abs(double_value(c)) == float("inf")))
 
 
 def double_value(c: Column) -> Column:

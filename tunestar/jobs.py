@@ -241,10 +241,10 @@ def load_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse log lines, append good rows to staging_events, quarantine bad lines."""
     wh = warehouse(spark, "event-lines")
     lines, manifest = tables.log_lines(spark, data_dir), tables.json_paths(spark, data_dir)
-    ingest.manifest_paths(manifest)
+    parsed = ingest.classify_event_lines(lines, manifest).checkpoint()
     load = f"lines-{uuid.uuid4().hex}"
-    loads.add_events(wh, ingest.load_event_lines(lines, manifest), load)
-    wh.append("event_lines_quarantine", ingest.bad_event_lines(lines, manifest))
+    loads.add_events(wh, ingest.staged_lines(parsed), load)
+    wh.append("event_lines_quarantine", ingest.rejected_lines(parsed))
     return loads.staged_events(wh, load)
 
 
@@ -257,11 +257,11 @@ def load_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse song files, append accepted rows to staging_songs, quarantine the rest."""
     wh = warehouse(spark, "song-files")
     files = tables.song_files(spark, data_dir)
-    accepted = ingest.load_song_files(files)
-    wh.append("song_files_loaded", accepted)
+    parsed = ingest.classify_song_files(files).checkpoint()
+    accepted = ingest.staged_songs(parsed)
     wh.append("staging_songs", accepted.drop("file_path"))
-    wh.append("song_files_quarantine", ingest.bad_song_files(files))
-    return wh.read("song_files_loaded")
+    wh.append("song_files_quarantine", ingest.rejected_songs(parsed))
+    return accepted
 
 
 def quarantine_bad_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
