@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from tunestar import session
 from tunestar.operators import (
-    activity, checks, fuzzy, graph, ids, ingest, models, quality, reports, sketches, staging, star, users,
+    accounts, activity, checks, fuzzy, graph, ids, ingest, marts, models, quality, reports, sketches, staging, star, users,
 )
 from tunestar.operators import songs as songs_ops
-from tunestar.plans import incremental, loads, refresh
+from tunestar.plans import describe, incremental, loads, refresh
 from tunestar.sources import tables
 from tunestar.warehouse import Warehouse, guard_required
 
@@ -241,7 +241,7 @@ def load_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse log lines, append good rows to staging_events, quarantine bad lines."""
     wh = warehouse(spark, "event-lines")
     lines, manifest = tables.log_lines(spark, data_dir), tables.json_paths(spark, data_dir)
-    parsed = ingest.classify_event_lines(lines, manifest).checkpoint()
+    parsed = ingest.classify_event_lines(lines, manifest)
     load = f"lines-{uuid.uuid4().hex}"
     loads.add_events(wh, ingest.staged_lines(parsed), load)
     wh.append("event_lines_quarantine", ingest.rejected_lines(parsed))
@@ -257,7 +257,7 @@ def load_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse song files, append accepted rows to staging_songs, quarantine the rest."""
     wh = warehouse(spark, "song-files")
     files = tables.song_files(spark, data_dir)
-    parsed = ingest.classify_song_files(files).checkpoint()
+    parsed = ingest.classify_song_files(files)
     accepted = ingest.staged_songs(parsed)
     wh.append("staging_songs", accepted.drop("file_path"))
     wh.append("song_files_quarantine", ingest.rejected_songs(parsed))
@@ -397,6 +397,54 @@ def artist_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.artist_transition_rank(_raw(spark, data_dir))
 
 
+def artist_plays_by_state_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return songs_ops.artist_plays_by_state_share(_raw(spark, data_dir))
+
+
+def hourly_error_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.hourly_error_spikes(_raw(spark, data_dir))
+
+
+def account_funnels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.account_funnels(_raw(spark, data_dir))
+
+
+def session_length_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.session_length_by_level(_raw(spark, data_dir))
+
+
+def shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.shared_accounts(_raw(spark, data_dir))
+
+
+# --- tables for analysts ------------------------------------------------------------------------
+
+def flatten_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the song plays joined to all their dimensions; return the table."""
+    events, songs = staged_events(spark, data_dir), staged_songs(spark, data_dir)
+    flat = marts.flatten_songplays(
+        star.build_songplays(events, songs), star.build_users_latest(events),
+        star.build_songs_keyed(songs), star.build_artists_keyed(songs),
+    )
+    return warehouse(spark, "flat-songplays").replace("songplays_flat", flat)
+
+
+def songplay_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.songplay_totals(fact(spark, data_dir))
+
+
+def artist_royalty_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.artist_royalty_shares(fact(spark, data_dir), star.build_artists_keyed(staged_songs(spark, data_dir)))
+
+
+def describe_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the warehouse, make its tables queryable by name, and describe their columns."""
+    wh = warehouse(spark, "describe")
+    refresh.load_staging(wh, tables.listen_events(spark, data_dir), tables.song_catalog(spark, data_dir))
+    refresh.build_star(wh)
+    return describe.describe_tables(describe.name_tables(wh))
+
+
 # --- estimates and models ---------------------------------------------------------------------
 
 def approx_distinct_listeners_per_song(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -193,7 +193,34 @@ def peak_concurrent_plays(raw: DataFrame) -> DataFrame:
     )
 
 
+_WEEK_HOURS = 7 * 24
+
+
+def hourly_error_spikes(raw: DataFrame) -> DataFrame:
+    """Hours with a greater share of failed requests than the same hour a week before."""
+    hours = raw.filter(F.col("ts").isNotNull()).groupBy(F.floor(F.col("ts") / 3_600_000).alias("hour")).agg(
+        F.count("*").alias("requests"), F.count_if(F.col("status") == 404).alias("errors")
+    ).checkpoint()
+    before = hours.select(
+        (F.col("hour") + _WEEK_HOURS).alias("hour"),
+        F.col("requests").alias("baseline_requests"), F.col("errors").alias("baseline_errors"),
+    )
+    exact = "decimal(19,0)"
+    higher = F.col("errors").cast(exact) * F.col("baseline_requests").cast(exact) > F.col("baseline_errors").cast(exact) * F.col("requests").cast(exact)
+    return hours.join(before, "hour").filter(higher).select(
+        F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), "requests", "errors",
+        (F.col("errors") / F.col("requests")).alias("error_rate"), "baseline_requests", "baseline_errors",
+        (F.col("baseline_errors") / F.col("baseline_requests")).alias("baseline_rate"),
+    )
+
+
 # Reference SQL (DuckDB) for the activity queries.
+HOURLY_ERROR_SPIKES_SQL = (
+    "WITH h AS (SELECT date_trunc('hour', epoch_ms(ts)) AS hour_start, count(*) AS requests, count(*) FILTER (status = 404) "
+    "AS errors FROM listen_events WHERE ts IS NOT NULL GROUP BY 1) SELECT h.hour_start, h.requests, h.errors, h.errors / "
+    "h.requests AS error_rate, b.requests AS baseline_requests, b.errors AS baseline_errors, b.errors / b.requests AS "
+    "baseline_rate FROM h JOIN h b ON h.hour_start = b.hour_start + INTERVAL 7 DAY WHERE h.errors * b.requests > b.errors * h.requests"
+)
 DAILY_ACTIVE_USERS_SQL = (
     "SELECT CAST(epoch_ms(ts) AS DATE) AS activity_date, count(DISTINCT userId) AS active_users, "
     "count(DISTINCT CASE WHEN page = 'NextSong' THEN userId END) AS listening_users FROM listen_events "

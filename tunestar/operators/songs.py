@@ -124,6 +124,21 @@ def song_cooccurrence_similar(raw: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select("song", "artist", F.col("rank").cast("int"), "other_song", "other_artist", "sessions")
 
 
+def artist_plays_by_state_share(raw: DataFrame) -> DataFrame:
+    """Each artist's share of the plays in a state, against the share in all states."""
+    located = raw.filter(is_play() & F.col("artist").isNotNull() & F.contains(F.col("location"), F.lit(", ")))
+    state = F.substring_index("location", ", ", -1)
+    counts = unique_rows(located).groupBy(state.alias("state"), "artist").agg(F.count("*").alias("plays")).checkpoint()
+    states = counts.groupBy("state").agg(F.sum("plays").alias("in_state"))
+    artists = counts.groupBy("artist").agg(F.sum("plays").alias("of_artist"))
+    everything = counts.agg(F.sum("plays").alias("all_plays"))
+    shares = counts.join(states, "state").join(artists, "artist").crossJoin(F.broadcast(everything)).select(
+        "state", "artist", "plays",
+        (F.col("plays") / F.col("in_state")).alias("state_share"), (F.col("of_artist") / F.col("all_plays")).alias("national_share"),
+    )
+    return shares.withColumn("lift", F.col("state_share") / F.col("national_share"))
+
+
 # Reference SQL (DuckDB) for the song queries.
 _NAMED_PLAYS = (
     "(SELECT DISTINCT * FROM listen_events) WHERE page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL"
@@ -172,3 +187,9 @@ PLAYS_BY_RELEASE_DECADE_SQL = (
     "VARCHAR) || 's' END AS decade, count(*) AS plays, count(DISTINCT f.song_id) AS songs FROM fact f JOIN "
     "songs_keyed k ON f.song_id = k.song_id GROUP BY 1"
 )
+ARTIST_PLAYS_BY_STATE_SHARE_SQL = (
+    "WITH p AS (SELECT regexp_extract(location, '.*, (.*)$', 1, 's') AS state, artist FROM (SELECT DISTINCT * FROM listen_events) "
+    "WHERE page = 'NextSong' AND artist IS NOT NULL AND contains(location, ', ')), n AS (SELECT state, artist, count(*) AS plays "
+    "FROM p GROUP BY 1, 2), w AS (SELECT *, plays / sum(plays) OVER (PARTITION BY state) AS state_share, sum(plays) OVER "
+    "(PARTITION BY artist) / sum(plays) OVER () AS national_share FROM n) SELECT *, state_share / national_share AS lift FROM w"
+)

@@ -8,7 +8,7 @@ statement reads the delivered tables as views named after them
 
 from __future__ import annotations
 
-from tunestar.operators import activity, checks, quality, reports, sketches, songs, staging, star, users
+from tunestar.operators import accounts, activity, checks, marts, quality, reports, sketches, songs, staging, star, users
 
 
 def render(sql: str) -> str:
@@ -63,6 +63,13 @@ _RAW = {
     "weekly_song_trends": songs.WEEKLY_SONG_TRENDS_SQL,
     "song_feedback": songs.SONG_FEEDBACK_SQL,
     "song_cooccurrence_similar": songs.SONG_COOCCURRENCE_SIMILAR_SQL,
+    "artist_plays_by_state_share": songs.ARTIST_PLAYS_BY_STATE_SHARE_SQL,
+    "hourly_error_spikes": activity.HOURLY_ERROR_SPIKES_SQL,
+    "account_funnels": accounts.ACCOUNT_FUNNELS_SQL,
+    "session_length_by_level": accounts.SESSION_LENGTH_BY_LEVEL_SQL,
+    "shared_accounts": accounts.SHARED_ACCOUNTS_SQL,
+    "songplay_totals": marts.SONGPLAY_TOTALS_SQL,
+    "artist_royalty_shares": marts.ARTIST_ROYALTY_SHARES_SQL,
     "plays_by_release_decade": songs.PLAYS_BY_RELEASE_DECADE_SQL,
     "approx_distinct_listeners_per_song": sketches.APPROX_DISTINCT_LISTENERS_PER_SONG_SQL,
     "approx_daily_active_users": sketches.APPROX_DAILY_ACTIVE_USERS_SQL,

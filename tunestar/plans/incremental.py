@@ -89,8 +89,9 @@ def upsert_users(wh: Warehouse, raw: DataFrame, table: str = "users_latest") ->
 def merge_song_delivery(wh: Warehouse, catalog: DataFrame, files: DataFrame, table: str = "songs_keyed") -> DataFrame:
     """Keyed songs of the catalogue with accepted song files upserted; the rest is quarantined."""
     base = star.build_songs_keyed(staging.stage_songs(catalog))
-    delivered = ingest.load_song_files(files).filter(F.col("song_id").isNotNull())
-    wh.replace(table + "_quarantine", ingest.bad_song_files(files))
+    parsed = ingest.classify_song_files(files)
+    delivered = ingest.staged_songs(parsed).filter(F.col("song_id").isNotNull())
+    wh.replace(table + "_quarantine", ingest.rejected_songs(parsed))
     incoming = star.keyed_songs(delivered.select("song_id", *star.SONG_ATTRIBUTES))
     kept = base.join(incoming.select("song_id"), "song_id", "left_anti")
     return wh.replace(table, kept.unionByName(incoming))
