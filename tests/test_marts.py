@@ -2,6 +2,7 @@
 
 from tests.fixtures import _event, events_df, songs_df
 from tunestar.operators import accounts, marts, staging, star
+from tunestar.operators.fuzzy import fuzzy_catalog_match
 from tunestar.plans import describe, refresh
 from tunestar.schemas import TABLES
 from tunestar.warehouse import Warehouse
@@ -43,3 +44,16 @@ def test_shared_time_counts_each_instant_once(spark):
     rows = [{**_event(at * 1000, "7", "Lu", "free", "NextSong", session=s), "length": float(n)} for s, at, n in plays]
     found = accounts.shared_accounts(events_df(spark, rows)).collect()
     assert [(r["user_id"], r["session_pairs"], r["first_clash"].minute, r["shared_seconds"]) for r in found] == [("7", 3, 59, 20.0)]
+
+
+def test_songs_are_found_despite_typos(spark):
+    # Misspelt titles and artists made up for the test.
+    catalogue = [("SO1", "Midnight Harbour Lights", "The Paper Lanterns"), ("SO2", "Midnight Harvest", "Iron Paper"), ("SO3", "Go", "Yo")]
+    songs = spark.createDataFrame(catalogue, "song_id string, title string, artist_name string")
+    played = [
+        ("Midnigth Harbour Lights", "The Paper Lanterns"), ("Midnight Harbour Lights", "The Paper Lantrens"),
+        ("Midnght Harbour Lights", "the  Papr Lanterns"), ("Midnight", "Paper"), ("GO", "yo"),
+    ]
+    events = spark.createDataFrame([(s, a, 1, "NextSong") for s, a in played], "song string, artist string, userId int, page string")
+    found = {(r["song"], r["artist"]): r["song_id"] for r in fuzzy_catalog_match(events, songs).collect()}
+    assert found == {played[0]: "SO1", played[1]: "SO1", played[2]: "SO1", played[4]: "SO3"}

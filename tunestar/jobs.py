@@ -192,7 +192,8 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _literal_star(spark, data_dir)
-    return checks.star_orphans(t["songplays"], t["songs"], t["artists"], t["time"])
+    plays = t["songplays"].select("song_id", "artist_id", "start_time").checkpoint()
+    return checks.star_orphans(plays, t["songs"], t["artists"], t["time"])
 
 
 # --- feed quality --------------------------------------------------------------------

@@ -142,36 +142,36 @@ def page_transitions(raw: DataFrame) -> DataFrame:
     )
 
 
-_HOUR_US = 3_600_000_000
+_SLOT_US = 300_000_000
 
 
-def hour_of(us):
-    """Start of the clock hour holding an epoch-microsecond instant."""
-    return F.floor(us / _HOUR_US) * _HOUR_US
+def slot_of(us):
+    """Start of the five minutes holding an epoch-microsecond instant."""
+    return F.floor(us / _SLOT_US) * _SLOT_US
 
 
 def peak_concurrent_plays(raw: DataFrame) -> DataFrame:
     """Per UTC day, the most plays sounding at one instant, and its first instant.
 
-    A play occupies [ts, ts + length). Time is cut into clock hours; each hour
+    A play occupies [ts, ts + length). Time is cut into slots of five minutes; each
     starts with the plays carried in across its start, then a running sum of
-    +1 at starts and -1 at ends inside the hour gives the count after every
-    instant. Windows are partitioned by hour, so no task holds more than one
-    hour of instants.
+    +1 at starts and -1 at ends inside the slot gives the count after every
+    instant. Windows are partitioned by slot, so no task sorts more than five
+    minutes of instants.
     """
     p = plays(raw).filter(F.col("ts").isNotNull() & F.col("length").isNotNull() & (F.col("length") > 0))
     iv = p.select(
         (F.col("ts") * 1000).alias("s"),
         (F.col("ts") * 1000 + F.round(F.col("length") * 1_000_000).cast("bigint")).alias("e"),
     )
-    starts = iv.select(hour_of(F.col("s")).alias("bucket"), F.col("s").alias("at"), F.lit(1).alias("delta"))
-    ends = iv.select(hour_of(F.col("e")).alias("bucket"), F.col("e").alias("at"), F.lit(-1).alias("delta")).filter(
+    starts = iv.select(slot_of(F.col("s")).alias("bucket"), F.col("s").alias("at"), F.lit(1).alias("delta"))
+    ends = iv.select(slot_of(F.col("e")).alias("bucket"), F.col("e").alias("at"), F.lit(-1).alias("delta")).filter(
         F.col("at") != F.col("bucket")
     )
-    # Hour starts strictly inside (s, e): the play is sounding when the hour begins.
-    first_cross = hour_of(F.col("s")) + _HOUR_US
+    # Slots that begin strictly inside (s, e): the play is sounding then.
+    first_cross = slot_of(F.col("s")) + _SLOT_US
     crossings = iv.filter(first_cross < F.col("e")).select(
-        F.explode(F.sequence(first_cross, F.col("e") - 1, F.lit(_HOUR_US))).alias("bucket")
+        F.explode(F.sequence(first_cross, F.col("e") - 1, F.lit(_SLOT_US))).alias("bucket")
     )
     carry = crossings.groupBy("bucket").agg(F.count(F.lit(1)).alias("carry"))
     marks = carry.select("bucket", F.col("bucket").alias("at"), F.lit(0).alias("delta"))

@@ -15,12 +15,16 @@ from tunestar.operators.activity import session_summary
 from tunestar.operators.events import event_date, has_user, is_play
 
 
-def approx_distinct_listeners_per_song(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per (song, artist): exact plays and estimated distinct listeners."""
+def approx_distinct_listeners_per_song(raw: DataFrame, log_size: int = 14) -> DataFrame:
+    """Per (song, artist): exact plays and estimated distinct listeners.
+
+    Sketches start as short lists and grow to 2 ** ``log_size`` bytes only for songs
+    with many listeners; the error is then about 1 %.
+    """
     p = raw.filter(is_play() & F.col("song").isNotNull() & F.col("artist").isNotNull() & has_user())
     return p.groupBy("song", "artist").agg(
         F.count(F.lit(1)).alias("plays"),
-        F.approx_count_distinct("userId", rsd).alias("listeners"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("userId", log_size)).alias("listeners"),
     )
 
 
