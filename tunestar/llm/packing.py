@@ -79,8 +79,10 @@ class Tokenizer:
         if new:
             self._learn(list(new))
         for first, *later in split:
-            start = np.array(self.encoding.encode_ordinary(first), "<u4").tobytes()
-            yield start + b"".join(map(self.known.__getitem__, later))
+            # White space at the end of a text depends on nothing after it, so it is never remembered.
+            last = " " + later.pop() if later and later[-1][-1:].isspace() else ""
+            start, end = (np.array(self.encoding.encode_ordinary(part), "<u4").tobytes() for part in (first, last))
+            yield start + b"".join(map(self.known.__getitem__, later)) + end
 
 
 @lru_cache(maxsize=1)
