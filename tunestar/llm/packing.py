@@ -11,6 +11,7 @@ many tasks.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -28,6 +29,7 @@ CAPACITY = 1024
 END_ID = 2
 BUCKETS = 256
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+VOCABULARY_FILE = "byte_bpe_50k.json"
 
 # How the byte-level vocabulary splits text before merging bytes.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -44,12 +46,14 @@ class Tokenizer:
 
     A single space between two other characters always begins a token, so the text
     between such spaces can be encoded apart and remembered. New words of many texts
-    are encoded in one call. Strings of special tokens are ordinary text.
+    are encoded in one call. ``added`` has the ids of tokens that stand for a whole
+    string, such as an end mark; texts that hold one are encoded by themselves.
     """
 
-    def __init__(self, ranks: bytes) -> None:
+    def __init__(self, ranks: bytes, added: dict[str, int]) -> None:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=_PATTERN, mergeable_ranks=merges, special_tokens={})
+        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=_PATTERN, mergeable_ranks=merges, special_tokens=added)
+        self.added = list(added)
         self.sizes = np.zeros(max(merges.values()) + 1, np.int64)
         self.sizes[list(merges.values())] = [len(token) for token in merges]
         self.known: dict[str, bytes] = {}
@@ -65,6 +69,12 @@ class Tokenizer:
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Token ids of each text as little-endian 32-bit integers."""
+        whole = {i for i, text in enumerate(texts) if any(token in text for token in self.added)}
+        others = self._encode_ordinary([text for i, text in enumerate(texts) if i not in whole])
+        for i, text in enumerate(texts):
+            yield np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes() if i in whole else next(others)
+
+    def _encode_ordinary(self, texts: list[str]) -> Iterator[bytes]:
         if len(self.known) > _REMEMBERED:
             self.known.clear()
         split = [text.split(" ") for text in texts]
@@ -86,8 +96,8 @@ class Tokenizer:
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(ranks: bytes) -> Tokenizer:
-    return Tokenizer(ranks)
+def _tokenizer(ranks: bytes, added: tuple[tuple[str, int], ...]) -> Tokenizer:
+    return Tokenizer(ranks, dict(added))
 
 
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -96,11 +106,11 @@ def cut(length: int, capacity: int) -> list[tuple[int, int]]:
     return [(0, first), *((start, capacity) for start in range(first, length, capacity))]
 
 
-def _tokenize(ranks: bytes, capacity: int, end_id: int) -> Callable:
+def _tokenize(ranks: bytes, added: tuple[tuple[str, int], ...], capacity: int, end_id: int) -> Callable:
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = _tokenizer(ranks)
+        tokenizer = _tokenizer(ranks, added)
         for batch in batches:
             pieces = []
             encoded = (ids for i in range(0, len(batch), 500) for ids in tokenizer.encode(batch.text[i : i + 500].tolist()))
@@ -183,13 +193,16 @@ def pack_documents(
     one that may be shorter. Gives doc_id, piece, start, length, ids_crc32 (of the
     ids as little-endian 32-bit integers), sequence_id and offset; pieces fill each
     sequence from 0 without gaps. Repeated rows are packed each. ``tokenizer_dir``
-    (by default the folder in TOKENIZER_DIR) holds the vocabulary's rank file.
+    (by default the folder in TOKENIZER_DIR) holds the vocabulary and its rank file.
     """
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as file:
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, RANKS_FILE), "rb") as file:
         ranks = file.read()
+    with open(os.path.join(folder, VOCABULARY_FILE), encoding="utf-8") as file:
+        added = tuple((token["content"], token["id"]) for token in json.load(file)["added_tokens"])
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    pieces = texts.mapInPandas(_tokenize(ranks, capacity, end_id), schema).checkpoint()
+    pieces = texts.mapInPandas(_tokenize(ranks, added, capacity, end_id), schema).checkpoint()
     plan = plan_sequences({r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}, capacity)
     bucketed = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(BUCKETS)))
     before = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
