@@ -1,15 +1,14 @@
 """Lines that repeat an earlier line, exactly or with one word changed.
 
-Equal lines are found by their hash. For the others, a line stands for its
-deletion neighbourhood: the line itself and every version with one word left out.
-Two lines within one inserted, deleted or replaced word share a version, so an
-equality join on hashed versions finds all such pairs, and the word edit distance
-confirms them.
-
-A version's hash covers its number of words and a sample of the words: every word
-whose own hash passes a filter that keeps a few words of a line of that length.
-Equal versions have equal samples, so no pair is lost, and a line has about ten
-different hashes however long it is.
+Equal lines are found by their hash. For the others, a line stands for what is left
+around each of its gaps: the words before and after a place where a word is left out,
+or where one is missing. All lines that agree around the same gap are within one
+inserted, deleted or replaced word of each other, so the earliest of them makes all
+others repeats, and grouping by hashes finds every such pair.
+
+Two such lines also share their first or their second half, whichever the changed word
+is not in. Only lines that share a half with another are given gaps, and only in the
+other half.
 """
 
 from __future__ import annotations
@@ -42,36 +41,55 @@ def _hashed(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"hash_a": F.xxhash64("line"), "hash_b": F.xxhash64(F.lit(1), "line")})
 
 
-def _sample(hashes: Column, length: Column) -> Column:
-    """Hashes that a line of ``length`` words is known by, four to eight on average."""
-    keep_one_in = F.pow(F.lit(2), F.greatest(F.floor(F.log2(length)) - 2, F.lit(0))).cast("bigint")
-    return F.filter(hashes, lambda h: h.bitwiseAND(keep_one_in - 1) == 0)
+def _halves(lines: DataFrame) -> DataFrame:
+    """Two halves of every line for each length that the longer line of a pair can have.
 
+    ``long`` is that length, ``half`` 0 or 1 and ``shared`` the hash of its words.
+    """
+    n, words = F.size("words"), F.col("words")
 
-def _versions(lines: DataFrame) -> DataFrame:
-    """One row per line and hashed version."""
-    words = F.array_remove(F.split("line", _SPACE), "")
-    hashed = lines.where(_has_words(MIN_WORDS_EDITED)).select(*_LINE, F.transform(words, lambda w: F.xxhash64(w)).alias("hashes"))
-    length, n = F.size("hashes"), F.col("n")
-    whole = hashed.select(*_LINE, "hashes", length.alias("n"), _sample(F.col("hashes"), length).alias("whole"))
-    # One word less is sampled differently only just below a power of two.
-    less = F.when(n.bitwiseAND(n - 1) != 0, F.col("whole")).otherwise(_sample(F.col("hashes"), n - 1))
-    sampled = whole.select(*_LINE, "n", "whole", less.alias("less"))
+    def half(more: int, second: int) -> Column:
+        long = n + more
+        first_size = F.floor(long / 2).cast("int")
+        part = F.slice(words, first_size + 1 - more, long - first_size) if second else F.slice(words, 1, first_size)
+        return F.struct(
+            long.alias("long"), F.lit(second).alias("half"), F.lit(more == 0).alias("is_long"), F.xxhash64(long, F.lit(second), part).alias("shared")
+        )
 
-    def total(hashes: str) -> Column:
-        return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda a, h: a.bitwiseXOR(h))
+    return lines.select(*_LINE, "hash_a", F.inline(F.array(*(half(more, second) for more in (0, 1) for second in (0, 1)))))
 
-    summed = sampled.select(*_LINE, "n", "less", total("whole").alias("own"), total("less").alias("rest"))
-    shorter = F.transform(F.col("less"), lambda h: F.xxhash64(F.col("n") - 1, F.col("rest").bitwiseXOR(h)))
-    own = F.array(F.xxhash64("n", "own"), F.xxhash64(F.col("n") - 1, "rest"))
-    return summed.select(*_LINE, F.explode(F.array_distinct(F.concat(own, shorter))).alias("version"))
 
+def _gaps(lines: DataFrame) -> DataFrame:
+    """Hashes ``before`` and ``after`` of the words around each gap of every line.
 
-def _coded(line: Column) -> Column:
-    """The line with one character for each word, so that edits of it are edits of words."""
-    words = F.array_remove(F.split(line, _SPACE), "")
-    codes = F.transform(words, lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(0xD000)) + 0x400), 4, "0"))
-    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
+    ``sides`` lists the (``long``, ``half``) that the line shares with others; gaps are
+    made in the other half. A line of ``long`` words leaves out the word at the gap, one
+    of a word less has its gap between two words or at an end.
+    """
+    key = [*_LINE, "hash_a"]
+    n = F.size("words")
+    placed = F.transform("words", lambda w, i: F.xxhash64(w, i - n))
+    after = F.aggregate(placed, F.lit(0).cast("bigint"), lambda a, h: a.bitwiseXOR(h))
+    # The end of the line is a place for a gap too.
+    ended = F.concat("words", F.array(F.lit(None).cast("bigint")))
+    words = lines.select(*key, "sides", n.alias("n"), after.alias("total"), F.posexplode(ended).alias("place", "word"))
+    from_start = F.when(F.col("word").isNull(), F.lit(0)).otherwise(F.xxhash64("word", "place"))
+    from_end = F.when(F.col("word").isNull(), F.lit(0)).otherwise(F.xxhash64("word", F.col("place") - F.col("n")))
+    earlier = Window.partitionBy(*key).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    words = words.select(*key, "sides", "n", "total", "place", from_start.alias("from_start"), from_end.alias("from_end"))
+    summed = words.withColumns(
+        {
+            "before": F.coalesce(F.bit_xor("from_start").over(earlier), F.lit(0)),
+            "rest": F.col("total").bitwiseXOR(F.coalesce(F.bit_xor("from_end").over(earlier), F.lit(0))),
+        }
+    )
+    gaps = summed.select(*_LINE, "n", "place", "from_end", "before", "rest", F.inline("sides"))
+    is_long = F.col("long") == F.col("n")
+    in_second = F.col("place") >= F.floor(F.col("long") / 2)
+    after = F.when(is_long, F.col("rest").bitwiseXOR(F.col("from_end"))).otherwise(F.col("rest"))
+    return gaps.where((in_second == (F.col("half") == 0)) & (F.col("place") < F.col("long"))).select(
+        *_LINE, F.xxhash64("long", "place", "before").alias("before"), F.xxhash64("long", "place", after).alias("after")
+    )
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -89,21 +107,19 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     exact = _hashed(lines).join(equal, ["hash_a", "hash_b"]).where(~is_first).select(*_LINE)
 
     single = _hashed(lines).join(equal, ["hash_a", "hash_b"], "left").where(F.col("first").isNull() | is_first)
-    earliest = F.first(F.struct(*_LINE)).over(Window.partitionBy("version").orderBy(*_LINE))
-    pairs = (
-        _versions(single)
-        .withColumn("first", earliest)
-        .where(~is_first)
-        .select(*_LINE, "first.doc_id", "first.line_no")
-        .toDF(*_LINE, "first_id", "first_no")
-        .distinct()
-        .checkpoint()
-    )
-    ends = pairs.select(*_LINE).union(pairs.select("first_id", "first_no")).distinct().checkpoint()
-    coded = lines.join(broadcast_if_small(ends), _LINE).select(*_LINE, _coded(F.col("line")).alias("code")).checkpoint()
-    firsts = coded.toDF("first_id", "first_no", "first_code")
-    edited = pairs.join(coded, _LINE).join(firsts, ["first_id", "first_no"])
-    edited = edited.where(F.levenshtein("code", "first_code", 1) >= 0).select(*_LINE)
+    words = F.transform(F.array_remove(F.split("line", _SPACE), ""), lambda w: F.xxhash64(w))
+    single = single.where(_has_words(MIN_WORDS_EDITED)).select(*_LINE, "hash_a", words.alias("words"))
+    halves = _halves(single)
+    shared = halves.groupBy("shared").agg(F.count("*").alias("n"), F.max("is_long").alias("any_long")).where("n > 1 AND any_long")
+    shared = broadcast_if_small(shared.select("shared").checkpoint())
+    sides = F.collect_set(F.struct("long", "half")).alias("sides")
+    sides = halves.join(shared, "shared", "left_semi").groupBy(*_LINE, "hash_a").agg(sides).checkpoint()
+    # Repeated rows of a document have the same lines; one of each is enough.
+    matched = single.join(broadcast_if_small(sides), [*_LINE, "hash_a"]).dropDuplicates([*_LINE, "hash_a"])
+    gaps = _gaps(matched).checkpoint()
+    earliest = gaps.groupBy("before", "after").agg(F.count("*").alias("n"), first).where("n > 1")
+    earliest = broadcast_if_small(earliest.select("before", "after", "first").checkpoint())
+    edited = gaps.join(earliest, ["before", "after"]).where(~is_first).select(*_LINE)
     return exact.union(edited).distinct()
 
 
