@@ -25,6 +25,11 @@ def test_main_text(spark):
     assert len(found) == 6
 
 
+def test_names_after_many_others_count():
+    utilities = " ".join(f"mt-{i} flex" for i in range(60))
+    assert parse(f'<div class="{utilities} sidebar">x</div>').names[-1][-1] == "sidebar"
+
+
 def test_held_out_layouts():
     extractor = default_extractor()
     pages = [_Page(seed).html() for seed in range(9000, 9060)]

@@ -69,7 +69,7 @@ class _Tree(HTMLParser):
         named = [f"<{tag}"]
         for key, value in attrs:
             if key in ("class", "id", "role") and value:
-                named += re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value[:200]).lower())
+                named += re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower())
         self.tags.append(tag)
         self.parents.append(self.open[-1])
         self.depths.append(self.depths[self.open[-1]] + 1)
