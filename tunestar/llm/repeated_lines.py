@@ -72,7 +72,9 @@ def _gaps(lines: DataFrame) -> DataFrame:
     after = F.aggregate(placed, F.lit(0).cast("bigint"), lambda a, h: a.bitwiseXOR(h))
     # The end of the line is a place for a gap too.
     ended = F.concat("words", F.array(F.lit(None).cast("bigint")))
-    words = lines.select(*key, "sides", n.alias("n"), after.alias("total"), F.posexplode(ended).alias("place", "word"))
+    # Beside posexplode, the total would be summed again for every word.
+    totals = lines.select(*key, "sides", "words", n.alias("n"), after.alias("total"))
+    words = totals.select(*key, "sides", "n", "total", F.posexplode(ended).alias("place", "word"))
     from_start = F.when(F.col("word").isNull(), F.lit(0)).otherwise(F.xxhash64("word", "place"))
     from_end = F.when(F.col("word").isNull(), F.lit(0)).otherwise(F.xxhash64("word", F.col("place") - F.col("n")))
     earlier = Window.partitionBy(*key).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
