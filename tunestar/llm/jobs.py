@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tunestar.llm.class_ngrams import score_texts
 from tunestar.llm.decontaminate import find_contamination
+from tunestar.llm.hard_negatives import mine_hard_negatives
 from tunestar.llm.html_text import extract_text
 from tunestar.llm.language import fit, identify_languages
 from tunestar.llm.near_duplicates import near_duplicates
@@ -105,3 +106,23 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every page's url is allowed or blocked."""
     return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def _finite_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings without a NULL, NaN or infinite entry."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    return read_table(spark, data_dir, "embeddings").where(finite)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth embedding, components in steps of 1/256.
+
+    Every seventh embedding takes the next label, which leaves some near vectors under
+    different labels.
+    """
+    rows = _finite_vectors(spark, data_dir).select(
+        "vec_id",
+        F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"),
+        F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("vector"),
+    )
+    return mine_hard_negatives(rows, is_anchor=F.col("vec_id") % 50 == 0)
