@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tunestar.llm import hard_negatives as mining
-from tunestar.llm import jobs
+from tunestar.llm import jobs, whitening
 
 
 @pytest.mark.parametrize(("depth", "size"), [(1, 1), (7, 10**6), (64, 300), (3000, 20_000)])
@@ -60,3 +60,76 @@ def test_hard_negatives_of_stored_embeddings(spark, scratch):
     stepped = np.floor(256 * vectors.astype(float)).astype(int)
     moved = [(i, int(label + (i % 7 == 0)) % 10, v.tolist()) for i, (v, label) in enumerate(zip(stepped, labels, strict=True))]
     assert set(map(tuple, jobs.hard_negatives(spark, scratch).collect())) == _mined(moved, 50)
+
+
+@pytest.mark.parametrize("kind", ["general", "equal values", "single direction", "same direction", "nothing"])
+def test_rank_one_updates_equal_direct_decomposition(kind):
+    draw = np.random.default_rng(5)
+    values, vectors = np.sort(draw.exponential(size=20)), np.linalg.qr(draw.normal(size=(20, 20)))[0]
+    added = draw.normal(size=20)
+    if kind == "equal values":
+        values[3:9] = values[3]
+    elif kind == "single direction":
+        added = 3 * vectors[:, 7]
+    elif kind == "same direction":
+        values[:] = 0
+    elif kind == "nothing":
+        added[:] = 0
+    matrix = vectors * values @ vectors.T + np.outer(added, added)
+    new_values, new_vectors = whitening.rank_one_update(values, vectors, added)
+    assert np.allclose(new_vectors * new_values @ new_vectors.T, matrix, atol=1e-13)
+    assert np.allclose(new_vectors.T @ new_vectors, np.eye(20), atol=1e-13)
+    assert (np.diff(new_values) >= 0).all()
+
+
+def _whitened(vectors, size):
+    """Deviations, whitened rows (up to sign) and explained shares from the whole covariance."""
+    n, x = len(vectors), np.array(vectors)
+    apart = n * x - x.sum(axis=0)
+    values, directions = np.linalg.eigh((apart / n).T @ (apart / n) / n)
+    values, directions = values[::-1][:size], directions[:, ::-1][:, :size]
+    return (apart**2).sum(axis=1), apart / n @ directions / np.sqrt(values), values
+
+
+@pytest.mark.parametrize("partitions", [1, 40])
+def test_whitening_equals_direct_computation(spark, partitions):
+    draw = np.random.default_rng(2)
+    vectors = np.floor(draw.normal(size=(500, 6)) * [50, 20, 10, 5, 3, 40]).astype(int) + 1_000_000
+    vectors[:100] = vectors[0]
+    table = spark.createDataFrame([(i, v.tolist(), 7, "x") for i, v in enumerate(vectors)], "vec_id bigint, vector array<bigint>, n int, component string")
+    rows = whitening.whiten(table.repartition(partitions), components=4).toPandas().sort_values(["vec_id", "component"])
+    deviation, expected, values = _whitened(vectors, 4)
+    assert len(rows) == 2000
+    assert set(rows.n) == {500}
+    assert (rows.deviation.to_numpy().reshape(500, 4) == deviation[:, None]).all()
+    got = rows.whitened.to_numpy().reshape(500, 4)
+    assert np.allclose(got * np.sign((got * expected).sum(axis=0)), expected, atol=1e-9)
+    total = np.cov(vectors.T, bias=True).trace()
+    assert np.allclose(rows.explained.to_numpy()[:4], values / total)
+    assert rows.identity_error.max() < 1e-12
+
+
+def test_whitening_of_odd_tables(spark):
+    def whitened(rows):
+        return whitening.whiten(spark.createDataFrame(rows, "vec_id bigint, vector array<bigint>")).toPandas()
+
+    assert whitened([]).empty
+    assert whitened([(1, [])]).empty
+    # One row, or rows that are all equal, have no variance.
+    assert whitened([(1, [3, 4])] * 2).whitened.tolist() == [0.0] * 4
+    # The second column never changes, and the short vector ends in a zero.
+    flat = whitened([(1, [2, 0]), (2, [4, 0]), (None, [6])]).sort_values(["component", "whitened"])
+    assert np.allclose(np.abs(flat.whitened), [1.5**0.5, 0, 1.5**0.5, 0, 0, 0])
+    assert np.allclose(flat.explained, [1, 1, 1, 0, 0, 0])
+    assert whitened([(1, [2**40]), (2, [-(2**40)])]).deviation.tolist() == [2**63 - 1] * 2
+
+
+def test_whitened_embeddings(spark, small_dir):
+    rows = jobs.whitened_embeddings(spark, small_dir)
+    assert rows.columns == ["vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error"]
+    stored = spark.read.parquet(f"{small_dir}/embeddings.parquet").toPandas()
+    vectors = np.floor(64 * np.stack(stored.embedding).astype(float)).astype(int) + 1_000_000
+    deviation, expected, _ = _whitened(vectors, 32)
+    found = rows.toPandas().pivot(index="vec_id", columns="component", values="whitened").loc[stored.vec_id].to_numpy()
+    assert np.allclose(np.abs((found * expected).sum(axis=0)), len(stored), rtol=1e-8)
+    assert dict(rows.select("vec_id", "deviation").distinct().collect()) == dict(zip(stored.vec_id, deviation, strict=True))

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunestar.llm.vectors import vector_matrix
+
 POSITIVES = 5
 NEGATIVES = 3
 WINDOW = (50, 95)
@@ -69,15 +71,6 @@ def exact_products(a: list[np.ndarray], b: list[np.ndarray], primes: list[int])
     return np.where(value > size // 2, value - size, value)
 
 
-def _matrix(vectors: pa.ChunkedArray, depth: int) -> np.ndarray:
-    """Vectors as rows; shorter ones end in zeros."""
-    lists = vectors.combine_chunks()
-    lengths = np.diff(lists.offsets.to_numpy())
-    matrix = np.zeros((len(lists), depth), np.int64)
-    matrix[np.arange(depth) < lengths[:, None]] = lists.flatten().to_numpy()
-    return matrix
-
-
 def _best(scores: np.ndarray, count: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each place up to ``count``: rows with a score left, its column and the score.
 
@@ -102,7 +95,7 @@ class _Tile:
         self.primes = primes
         self.anchor_id, self.anchor_label = (anchors[c].to_numpy() for c in ("vec_id", "label"))
         self.row_id, self.row_label = (rows[c].to_numpy() for c in ("vec_id", "label"))
-        self.a, self.b = ([_residues(_matrix(t["vector"], depth), p) for p in primes] for t in (anchors, rows))
+        self.a, self.b = ([_residues(vector_matrix(t["vector"].combine_chunks(), depth), p) for p in primes] for t in (anchors, rows))
 
     def scores(self, anchors: np.ndarray, rows: np.ndarray | slice) -> np.ndarray:
         return exact_products([a[anchors] for a in self.a], [b[rows] for b in self.b], self.primes)

@@ -17,6 +17,7 @@ from tunestar.llm.quality import judge_quality
 from tunestar.llm.repeated_lines import drop_repeated_lines
 from tunestar.llm.shards import assign_shards
 from tunestar.llm.url_filter import Rule, judge_urls
+from tunestar.llm.whitening import whiten
 from tunestar.session import prepare
 
 URL_RULES = [
@@ -126,3 +127,13 @@ def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
         F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("vector"),
     )
     return mine_hard_negatives(rows, is_anchor=F.col("vec_id") % 50 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's coordinates on the 32 strongest components, with unit variance.
+
+    Entries are taken in steps of 1/64 and moved far from zero, where only exact sums keep
+    the small differences between rows.
+    """
+    steps = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")) + 1_000_000)
+    return whiten(_finite_vectors(spark, data_dir).select("vec_id", steps.alias("vector")))
