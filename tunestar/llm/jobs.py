@@ -16,6 +16,8 @@ from tunestar.llm.packing import pack_documents
 from tunestar.llm.quality import judge_quality
 from tunestar.llm.repeated_lines import drop_repeated_lines
 from tunestar.llm.shards import assign_shards
+from tunestar.llm.toxicity import fit as fit_toxicity
+from tunestar.llm.toxicity import score_toxicity
 from tunestar.llm.url_filter import Rule, judge_urls
 from tunestar.llm.whitening import whiten
 from tunestar.session import prepare
@@ -109,6 +111,14 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
 
 
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from four fifths of the labelled ones."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(5, 0)
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    scored = score_toxicity(docs, fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id")))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def _finite_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embeddings without a NULL, NaN or infinite entry."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
