@@ -51,8 +51,9 @@ def _made_up(seed):
 
 
 def test_abuse_quotation_and_misspellings(spark):
-    texts = pd.DataFrame([_made_up(i) for i in range(900)], columns=["text", "toxic"])
-    model = fit(spark.createDataFrame(texts))
+    texts = pd.DataFrame([(i, *_made_up(i)) for i in range(900)], columns=["doc_id", "text", "toxic"])
+    labelled = spark.createDataFrame(texts)
+    model = fit(labelled.drop("toxic"), labelled.drop("text"))
     assert set(TERMS) <= set(model.terms)
     held_out = [_made_up(i) for i in range(1000, 1090)]
     docs = documents(spark, [text for text, _ in held_out])
@@ -66,12 +67,12 @@ def test_abuse_quotation_and_misspellings(spark):
 
 
 def test_odd_texts_and_labels(spark):
-    labels = spark.createDataFrame([("a b", 1), (None, 0), ("c", None)], "text string, toxic int")
+    labels = spark.createDataFrame([(4, 1), (0, 0), (5, None), (None, 0)], "doc_id bigint, toxic int")
     for rows in (labels, labels.limit(0)):
-        scored = score_toxicity(documents(spark, ODD), fit(rows)).collect()
+        scored = score_toxicity(documents(spark, ODD), fit(documents(spark, ODD), rows)).collect()
         assert len(scored) == len(ODD)
         assert all(0 <= r["score"] <= 1 for r in scored)
-    assert score_toxicity(documents(spark, []), fit(labels)).count() == 0
+    assert score_toxicity(documents(spark, []), fit(documents(spark, []), labels)).count() == 0
 
 
 def test_weighted_logistic_regression():

@@ -114,8 +114,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is toxic, learned from four fifths of the labelled ones."""
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(5, 0)
-    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    scored = score_toxicity(docs, fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id")))
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scored = score_toxicity(docs, fit_toxicity(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

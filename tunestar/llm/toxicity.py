@@ -24,8 +24,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LABELLED = 20_000
-"""About how many texts of each label the model is fitted on."""
+LABELLED = 10_000
+"""About how many documents of each label the model is fitted on."""
 WINDOW = 5
 FUZZY_FROM = 5
 """Shorter terms match only as they are written."""
@@ -227,18 +227,21 @@ def _measured(model: Model) -> Callable:
     return run
 
 
-def fit(labelled: DataFrame) -> Model:
-    """Learn from ``text`` and ``toxic`` (1 or 0) of ``labelled``; rows with a NULL in one are left out.
+def fit(docs: DataFrame, labels: DataFrame) -> Model:
+    """Learn from the ``text`` of documents with ``toxic`` 1 or 0 in ``labels``, joined on ``doc_id``.
 
-    Beyond about LABELLED texts of one label, a part of them chosen by hash is used; equal
-    texts with the same label count once. With texts of one label only, or none, every
-    score is the share of toxic ones (a half without any).
+    Beyond about LABELLED documents of one label, a part of them chosen by hash is used;
+    equal texts with the same label count once, and rows with a NULL are left out. With
+    texts of one label only, or none, every score is the share of toxic ones (a half
+    without any).
     """
-    rows = labelled.select((F.col("toxic") == 1).alias("toxic"), F.col("text").cast("string").alias("text")).dropna()
-    found = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    known = labels.select(F.col("doc_id").cast("bigint"), (F.col("toxic") == 1).alias("toxic")).dropna()
+    found = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     sizes = F.when(F.col("toxic"), found.get(True, 1)).otherwise(found.get(False, 1))
-    rows = rows.withColumn("hash", F.xxhash64("text")).where(F.pmod("hash", sizes) < LABELLED)
-    sample = rows.dropDuplicates(["toxic", "hash"]).drop("hash").checkpoint()
+    # The chosen labels are few enough for every task, whatever the number of documents.
+    chosen = F.broadcast(known.where(F.pmod(F.xxhash64("doc_id"), sizes) < LABELLED))
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string").alias("text"), F.xxhash64("text").alias("hash")).dropna()
+    sample = texts.join(chosen, "doc_id").dropDuplicates(["toxic", "hash"]).select("toxic", "text").checkpoint()
     used = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = used.get(True, 0), used.get(False, 0)
     if not toxic or not clean:
