@@ -28,11 +28,11 @@ def _days(spark):
 def test_incremental_load_is_exactly_once(spark, scratch):
     wh = Warehouse(spark, scratch)
     raw = _days(spark)
-    first = incremental.incremental_daily_load(wh, raw, files_per_batch=1)
-    again = incremental.incremental_daily_load(wh, raw, files_per_batch=1)
+    first = incremental.incremental_daily_load(wh, raw)
+    again = incremental.incremental_daily_load(wh, raw)
     assert sorted(first.collect()) == sorted(again.collect())
     assert sum(r["rows_loaded"] for r in again.collect()) == 10
-    staged = loads.staged_events(wh)
+    staged = loads.stored(wh)
     assert staged.count() == 10
     assert staged.select("event_id").distinct().count() == 10
 
@@ -58,7 +58,7 @@ def test_merge_song_delivery(spark, scratch):
     second = {r["song_id"]: r["title"] for r in incremental.merge_song_delivery(wh, songs_df(spark), files).collect()}
     assert first == second
     assert first["SO9"] == "New" and first["SO1"] == "Alpha (Remaster)" and first["SO2"] == "Beta"
-    assert wh.read("songs_keyed_quarantine").count() == 1
+    assert wh.read("songs_quarantine").count() == 1
 
 
 def test_level_history(spark):
@@ -74,11 +74,11 @@ def test_loads_share_one_table(spark, scratch):
     first_day = raw.filter("file_path LIKE '%-12-events.json'")
     incremental.incremental_daily_load(wh, first_day)
     refresh.load_staging(wh, first_day, songs_df(spark))
-    loads.add_events(wh, staging.stage_events(first_day.limit(1)), "lines-a")
+    loads.add(wh, loads.STAGING, staging.stage_events(first_day.limit(1)), "lines-a")
     incremental.incremental_daily_load(wh, raw)
-    staged = loads.staged_events(wh)
+    staged = loads.stored(wh)
     assert staged.count() == staged.select("event_id").distinct().count() == 11
-    assert loads.staged_events(wh, "lines-a").count() == 1
+    assert loads.stored(wh, loads.STAGING, ["lines-a"]).count() == 1
     assert incremental.incremental_daily_load(wh, raw).count() == 3
 
 
@@ -95,8 +95,8 @@ def test_stopped_replacement_leaves_the_table(spark, scratch):
 def test_empty_tables_can_be_read(spark, scratch):
     wh = Warehouse(spark, scratch)
     none = staging.stage_events(_days(spark).filter("false"))
-    loads.add_events(wh, none, "nothing")
-    assert loads.staged_events(wh).count() == 0
+    loads.add(wh, loads.STAGING, none, "nothing")
+    assert loads.stored(wh).count() == 0
 
 
 def test_counts_of_shared_and_respelled_titles(spark):

@@ -27,7 +27,8 @@ def test_tables_are_described_by_name(spark, scratch):
     wh = Warehouse(spark, scratch)
     refresh.full_refresh(wh, events_df(spark), songs_df(spark))
     wh.replace("time", wh.read("time").limit(0))
-    rows = {(r["table_name"], r["column_name"]): r for r in describe.describe_tables(describe.name_tables(wh)).collect()}
+    rows = describe.describe_tables({name: wh.read(name) for name in TABLES}).collect()
+    rows = {(r["table_name"], r["column_name"]): r for r in rows}
     assert len(rows) == sum(len(t.fields) for t in TABLES.values()) == 60
     song = rows["staging_songs", "song_id"]
     assert (song["position"], song["data_type"], song["required"]) == (7, "string", True)
@@ -35,7 +36,6 @@ def test_tables_are_described_by_name(spark, scratch):
     latitude = rows["staging_songs", "artist_latitude"]
     assert (latitude["data_type"], latitude["null_rows"], latitude["distinct_values"]) == ("decimal(18,0)", 3, 2)
     assert (rows["time", "hour"]["row_count"], rows["time", "hour"]["null_rows"]) == (0, 0)
-    assert spark.sql("SELECT count(*) FROM songs").first()[0] == 5
 
 
 def test_shared_time_counts_each_instant_once(spark):
@@ -57,3 +57,18 @@ def test_songs_are_found_despite_typos(spark):
     events = spark.createDataFrame([(s, a, 1, "NextSong") for s, a in played], "song string, artist string, userId int, page string")
     found = {(r["song"], r["artist"]): r["song_id"] for r in fuzzy_catalog_match(events, songs).collect()}
     assert found == {played[0]: "SO1", played[1]: "SO1", played[2]: "SO1", played[4]: "SO3"}
+
+
+def test_median_lengths_of_sessions(spark):
+    # Sessions made up for the test: seconds and plays of each. Zero plays are common.
+    sessions = {"free": [(0, 1), (10, 2), (30, 2), (100, 5)], "paid": [(5, 1), (5, 1), (7, 3)]}
+    rows, number = [], 0
+    for level, lengths in sessions.items():
+        for seconds, count in lengths:
+            number += 1
+            times = [0] * (count - 1) + [seconds * 1000]
+            rows += [_event(1541990258000 + t, "7", "Lu", level, "NextSong", session=number, item=i) for i, t in enumerate(times)]
+            rows.append(_event(1541990258000, "7", "Lu", level, "Home", session=number, item=-1))
+    found = {r["level"]: r for r in accounts.session_length_by_level(events_df(spark, rows)).collect()}
+    assert {k: (r["sessions"], r["median_duration_seconds"], r["median_plays"]) for k, r in found.items()} == {"free": (4, 20, 2), "paid": (3, 5, 1)}
+    assert found["free"]["avg_duration_seconds"] == 35

@@ -80,7 +80,7 @@ def test_bad_number_fails_before_any_write(spark, scratch):
     assert wh.read("staging_events").count() == 10
     rows[0]["registration"] = "1.5"
     with pytest.raises(ValueError):
-        staging.check_event_numbers(events_df(spark, rows))
+        staging.check_event_files(events_df(spark, rows))
 
 
 def test_missing_song_id_fails_load(spark):

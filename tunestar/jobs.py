@@ -16,18 +16,25 @@ from pyspark.sql import functions as F
 
 from tunestar import session
 from tunestar.operators import (
-    accounts, activity, checks, fuzzy, graph, ids, ingest, marts, models, quality, reports, sketches, staging, star, users,
+    accounts, activity, changes, checks, fuzzy, graph, ids, ingest, levels, marts, models, quality, reports, segments,
+    sequences, sketches, staging, star, users,
 )
 from tunestar.operators import songs as songs_ops
-from tunestar.plans import describe, incremental, loads, refresh
+from tunestar.operators.events import has_user, plays
+from tunestar.plans import catalog, describe, incremental, loads, privacy, refresh
 from tunestar.sources import tables
 from tunestar.warehouse import Warehouse, guard_required
 
 
-def warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+def warehouse(spark: SparkSession, purpose: str, named: bool = False) -> Warehouse:
+    """The session's warehouse; ``named`` if its tables go by name in the catalogue.
+
+    Their database is the setting ``tunestar.database``, or else ``default``.
+    """
     session.prepare(spark)
     root = spark.conf.get("tunestar.warehouse", None)
-    return Warehouse(spark, root or session.scratch_path(spark, purpose))
+    database = spark.conf.get("tunestar.database", "default") if named else ""
+    return Warehouse(spark, root or session.scratch_path(spark, purpose), database)
 
 
 def staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +57,8 @@ def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and write staging_events from the activity log; return the table."""
     wh = warehouse(spark, "stage-events")
     raw = tables.listen_events(spark, data_dir)
-    staging.check_event_numbers(raw)
-    return loads.refresh_events(wh, raw)
+    files = staging.check_event_files(raw)
+    return loads.replace_all(wh, loads.STAGING, staging.stage_events(raw), files)
 
 
 def stage_songs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +66,7 @@ def stage_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark, "stage-songs")
     raw = tables.song_catalog(spark, data_dir)
     staging.check_song_rows(raw)
-    return wh.replace("staging_songs", guard_required(staging.stage_songs(raw), "staging_songs"))
+    return loads.replace_all(wh, loads.SONGS, staging.stage_songs(raw))
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +94,7 @@ def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_clustered_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = warehouse(spark, "clustered")
+    wh = warehouse(spark, "clustered", named=True)
     refresh.full_refresh(wh, tables.listen_events(spark, data_dir), tables.song_catalog(spark, data_dir))
     return refresh.write_clustered(wh)
 
@@ -244,9 +251,9 @@ def load_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, manifest = tables.log_lines(spark, data_dir), tables.json_paths(spark, data_dir)
     parsed = ingest.classify_event_lines(lines, manifest)
     load = f"lines-{uuid.uuid4().hex}"
-    loads.add_events(wh, ingest.staged_lines(parsed), load)
-    wh.append("event_lines_quarantine", ingest.rejected_lines(parsed))
-    return loads.staged_events(wh, load)
+    loads.add_rejected(wh, "event_lines_quarantine", ingest.rejected_lines(parsed), load)
+    loads.add(wh, loads.STAGING, ingest.staged_lines(parsed), load)
+    return loads.stored(wh, loads.STAGING, [load])
 
 
 def quarantine_bad_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,8 +267,9 @@ def load_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     files = tables.song_files(spark, data_dir)
     parsed = ingest.classify_song_files(files)
     accepted = ingest.staged_songs(parsed)
-    wh.append("staging_songs", accepted.drop("file_path"))
-    wh.append("song_files_quarantine", ingest.rejected_songs(parsed))
+    load = f"files-{uuid.uuid4().hex}"
+    loads.add_rejected(wh, "song_files_quarantine", ingest.rejected_songs(parsed), load)
+    loads.add(wh, loads.SONGS, accepted.drop("file_path"), load)
     return accepted
 
 
@@ -294,6 +302,39 @@ def merge_song_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs, artists and users that the next delivery adds, changes or removes."""
+    events, songs = staged_events(spark, data_dir), staged_songs(spark, data_dir)
+    lines = ingest.load_event_lines(tables.log_lines(spark, data_dir), tables.json_paths(spark, data_dir))
+    files = ingest.load_song_files(tables.song_files(spark, data_dir)).drop("file_path")
+    all_events, all_songs = events.unionByName(lines), songs.unionByName(files)
+    found = [
+        changes.table_changes(build(old), build(new), key).select(F.lit(name).alias("table_name"), "*")
+        for name, key, build, old, new in (
+            ("songs", "song_id", star.build_songs_keyed, songs, all_songs),
+            ("artists", "artist_id", star.build_artists_keyed, songs, all_songs),
+            ("users", "user_id", star.build_users_latest, events, all_events),
+        )
+    ]
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
+def forget_cancelled_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the personal data of users who cancelled and did not come back."""
+    wh = warehouse(spark, "forget")
+    refresh.load_staging(wh, tables.listen_events(spark, data_dir), tables.song_catalog(spark, data_dir))
+    refresh.build_star(wh)
+    return privacy.forget_users(wh, privacy.cancelled_users(wh.read("staging_events")))
+
+
+def plays_at_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each user listened in each of their subscription periods."""
+    raw = _raw(spark, data_dir)
+    played = staging.stage_events(plays(raw.filter(has_user() & F.col("ts").isNotNull())))
+    played = played.filter("userId IS NOT NULL").select(F.col("userId").alias("user_id"), "ts", "length")
+    return levels.plays_at_level(incremental.level_history(staging.stage_events(raw)), played)
+
+
 def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark, "user-levels")
     return wh.replace("user_levels", incremental.level_history(staged_events(spark, data_dir)))
@@ -440,10 +481,17 @@ def artist_royalty_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the warehouse, make its tables queryable by name, and describe their columns."""
-    wh = warehouse(spark, "describe")
+    wh = warehouse(spark, "describe", named=True)
+    catalog.create_tables(wh)
     refresh.load_staging(wh, tables.listen_events(spark, data_dir), tables.song_catalog(spark, data_dir))
     refresh.build_star(wh)
-    return describe.describe_tables(describe.name_tables(wh))
+    return describe.describe_tables({name: wh.read(name) for name in refresh.ALL_TABLES})
+
+
+def reset_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse, drop it with all notes on what was loaded, and load it afresh."""
+    wh = warehouse(spark, "reset", named=True)
+    return catalog.reset_tables(wh, tables.listen_events(spark, data_dir), tables.song_catalog(spark, data_dir))
 
 
 # --- estimates and models ---------------------------------------------------------------------
@@ -464,6 +512,20 @@ def approx_heavy_hitter_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_heavy_hitter_songs(_raw(spark, data_dir))
 
 
+def listeners_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a daily summary of every song's listeners, and answer weeks, months and quarters from it."""
+    wh = warehouse(spark, "song-listeners")
+    return sketches.listeners_in_period(wh.replace("song_listeners_daily", sketches.daily_listeners(_raw(spark, data_dir))))
+
+
+def song_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.song_sequences(_raw(spark, data_dir))
+
+
+def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.listener_segments(_raw(spark, data_dir))
+
+
 def similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.similar_listeners(_raw(spark, data_dir))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tunestar.functions.calendar import week_start
 from tunestar.operators.events import has_user, is_play, plays, session_key, unique_rows
-from tunestar.operators.ids import dense_ids
+from tunestar.operators.ids import running_totals
 
 # Funnel, the page that opens it, the page that completes it.
 FUNNELS = [
@@ -43,15 +43,12 @@ def account_funnels(raw: DataFrame) -> DataFrame:
 
 
 def _medians(rows: DataFrame, group: str, value: str) -> DataFrame:
-    """Exact median of a column per group, from the places of its sorted values.
-
-    Values are counted first and numbered over all partitions, so no task holds a group.
-    """
+    """Exact median of a column per group, from running totals of how often each value occurs."""
     counts = rows.filter(F.col(value).isNotNull()).groupBy(group, value).agg(F.count("*").alias("n"))
-    rows = counts.select(group, value, F.explode(F.sequence(F.lit(1).cast("bigint"), "n")).alias("copy"))
-    placed = dense_ids(rows, [group, value, "copy"], "place")
-    ends = placed.groupBy(group).agg((F.min("place") + F.max("place")).alias("ends"))
-    middle = (F.col("place") == F.floor(F.col("ends") / 2)) | (F.col("place") == F.ceil(F.col("ends") / 2))
+    placed = running_totals(counts, [group, value], "n", "last").withColumn("first", F.col("last") - F.col("n") + 1).checkpoint()
+    # The places of the middle value, or of the two in the middle, doubled to stay whole.
+    ends = placed.groupBy(group).agg((F.min("first") + F.max("last")).alias("ends"))
+    middle = (2 * F.col("first") <= F.col("ends") + 1) & (2 * F.col("last") >= F.col("ends") - 1)
     return placed.join(F.broadcast(ends), group).filter(middle).groupBy(group).agg(F.avg(value).alias("median"))
 
 

@@ -38,3 +38,19 @@ def dense_ids(df: DataFrame, order: list[str], id_col: str, partitions: int | No
     numbered = located.join(F.broadcast(offsets), "_part")
     position = F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), 33)
     return numbered.select((F.col("_start") + position).alias(id_col), *df.columns)
+
+
+def running_totals(df: DataFrame, order: list[str], amount: str, name: str) -> DataFrame:
+    """``df`` with ``name``, the sum of ``amount`` over all rows up to this one by ``order``.
+
+    Totals are formed within range partitions, and each partition starts from the sum of
+    those before it.
+    """
+    keys = [F.col(c).asc_nulls_first() for c in order]
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    located = df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = located.groupBy("_part").agg(F.sum(amount).alias("_sum"))
+    starts = starts.select("_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
+    within = Window.partitionBy("_part").orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
+    return located.join(F.broadcast(starts), "_part").select(*df.columns, (F.col("_start") + F.sum(amount).over(within)).alias(name))

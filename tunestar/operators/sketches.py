@@ -111,6 +111,33 @@ def similar_listeners(raw: DataFrame, min_artists: int = 10, threshold: float =
     return scored.filter(F.col("similarity") >= threshold)
 
 
+# Registers of a listener sketch, as a power of two: a standard error of 0.8 %.
+LISTENER_REGISTERS = 14
+
+
+def daily_listeners(raw: DataFrame) -> DataFrame:
+    """Plays and a mergeable sketch of the listeners of every song on every day."""
+    known = has_user() & F.col("ts").isNotNull() & F.col("song").isNotNull() & F.col("artist").isNotNull()
+    return raw.filter(is_play() & known).groupBy("song", "artist", event_date().alias("date")).agg(
+        F.count("*").alias("plays"), F.hll_sketch_agg("userId", LISTENER_REGISTERS).alias("listeners")
+    )
+
+
+def merge_listeners(summaries: DataFrame, keys: list[str]) -> DataFrame:
+    """Plays and estimated distinct listeners of groups of daily summaries."""
+    merged = summaries.groupBy(*keys).agg(F.sum("plays").alias("plays"), F.hll_union_agg("listeners").alias("listeners"))
+    return merged.withColumn("listeners", F.hll_sketch_estimate("listeners"))
+
+
+def listeners_in_period(summaries: DataFrame) -> DataFrame:
+    """Plays and estimated listeners of every song by calendar week, month and quarter."""
+    periods = F.explode(F.array(*[
+        F.struct(F.lit(unit).alias("period"), F.to_date(F.date_trunc(unit, "date")).alias("period_start"))
+        for unit in ("week", "month", "quarter")
+    ]))
+    return merge_listeners(summaries.select("*", periods.alias("p")).select("*", "p.*"), ["period", "period_start", "song", "artist"])
+
+
 # Reference SQL (DuckDB): the exact values the estimates approximate.
 APPROX_DISTINCT_LISTENERS_PER_SONG_SQL = (
     "SELECT song, artist, count(*) AS plays, count(DISTINCT userId) AS listeners FROM listen_events WHERE page = "

@@ -3,7 +3,7 @@
 Rows are kept one for one (repeats included). Text is blank-to-NULL and cut
 to the warehouse width; numeric text becomes numbers; event times become UTC
 timestamps. A value that cannot convert fails the job: writers call
-``check_event_numbers`` / ``check_song_rows`` first so nothing is written.
+``check_event_files`` / ``check_song_rows`` first so nothing is written.
 """
 
 from __future__ import annotations
@@ -46,23 +46,24 @@ def _integer_problem(df: DataFrame, name: str, kind: str) -> Column | None:
     return numeric.integer_problem(F.col(name), kind) if _is_text(df, name) else None
 
 
-def event_number_problems(raw: DataFrame) -> dict[str, int]:
-    """Count of unconvertible values per numeric column of the raw log."""
+def check_event_files(raw: DataFrame) -> DataFrame:
+    """(file_path, rows_loaded) of the log's files, after a check of all their numbers.
+
+    Raises, before any write, if a numeric value cannot convert. Rows are counted in the
+    same pass as the checks.
+    """
     checks = [(n, _integer_problem(raw, n, k)) for n, k in _EVENT_INTEGERS]
     if _is_text(raw, "length"):
         checks.append(("length", numeric.double_problem(F.col("length"))))
     checks = [(n, p) for n, p in checks if p is not None]
-    if not checks:
-        return {}
-    row = raw.agg(*[F.count_if(p).alias(n) for n, p in checks]).first()
-    return {n: row[n] for n, _ in checks if row[n]}
-
-
-def check_event_numbers(raw: DataFrame) -> None:
-    """Raise before any write if a numeric value of the log cannot convert."""
-    bad = event_number_problems(raw)
-    if bad:
-        raise ValueError(f"activity log has values that are not valid numbers: {bad}")
+    counts = [F.count_if(p).alias(f"bad_{n}") for n, p in checks]
+    files = raw.groupBy("file_path").agg(F.count("*").alias("rows_loaded"), *counts).checkpoint()
+    if checks:
+        row = files.agg(*[F.coalesce(F.sum(f"bad_{n}"), F.lit(0)).alias(n) for n, _ in checks]).first()
+        bad = {n: row[n] for n, _ in checks if row[n]}
+        if bad:
+            raise ValueError(f"activity log has values that are not valid numbers: {bad}")
+    return files.select("file_path", "rows_loaded")
 
 
 def stage_events(raw: DataFrame, keep: list[str] = ()) -> DataFrame:

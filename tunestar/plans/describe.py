@@ -1,4 +1,4 @@
-"""Stored tables by name, and what their columns hold."""
+"""What the columns of the stored tables hold."""
 
 from __future__ import annotations
 
@@ -6,18 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunestar.schemas import REQUIRED_COLUMNS, TABLES
-from tunestar.warehouse import Warehouse
-
-
-def name_tables(wh: Warehouse) -> dict[str, DataFrame]:
-    """Make every warehouse table a view of the session under its own name.
-
-    Columns are those declared, in order, so a table without rows can be queried too.
-    """
-    tables = {name: wh.read(name).select(schema.names) for name, schema in TABLES.items()}
-    for name, table in tables.items():
-        table.createOrReplaceTempView(name)
-    return tables
 
 
 def _value_counts(name: str, table: DataFrame) -> DataFrame:

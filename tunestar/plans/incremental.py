@@ -12,46 +12,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tunestar.operators import ingest, staging, star
 from tunestar.operators.pick import asc_nulls_last, desc_time, pick_first
-from tunestar.plans.loads import LEDGER, LEDGER_SCHEMA, STAGING, add_events, loaded_files
+from tunestar.plans import loads
+from tunestar.schemas import USERS
 from tunestar.warehouse import Warehouse
 
-def pending_files(raw: DataFrame, done: DataFrame) -> list[tuple[str, int]]:
-    """(file_path, rows) of files not yet loaded, ascending.
 
-    One row per delivery file reaches the driver, like a directory listing.
-    """
-    counts = raw.groupBy("file_path").agg(F.count(F.lit(1)).alias("rows"))
-    todo = counts.join(done.select("file_path"), "file_path", "left_anti").orderBy("file_path")
-    return [(r["file_path"], r["rows"]) for r in todo.collect()]
-
-
-def _note_loaded(wh: Warehouse, ledger: str, table: str, batch: list[tuple[str, int]], number: int) -> None:
-    rows = [(f, n, number, wh.version(table)) for f, n in batch]
-    wh.append(ledger, wh.spark.createDataFrame(rows, LEDGER_SCHEMA))
-
-
-def incremental_daily_load(wh: Warehouse, raw: DataFrame, files_per_batch: int = 31) -> DataFrame:
-    """Append the log to staging_events file by file, each file exactly once.
+def incremental_daily_load(wh: Warehouse, raw: DataFrame) -> DataFrame:
+    """Append the log files that staging_events doesn't hold yet, each exactly once.
 
-    Files go in ascending file_path order, ``files_per_batch`` per Spark job; a batch
-    that was stopped is written again in its place. Returns the ledger: one row per
-    loaded file with the rows it held.
+    All of them are one load, read in one pass; if it was stopped, it is written again in
+    its place. Returns the ledger: one row per loaded file with the rows it held.
     """
-    done = loaded_files(wh)
-    todo = pending_files(raw, done)
-    if todo:
-        staging.check_event_numbers(raw.join(done, "file_path", "left_anti"))
-    number = (done.agg(F.max("batch")).first()[0] or 0) + 1
-    for start in range(0, len(todo), files_per_batch):
-        batch = todo[start:start + files_per_batch]
-        rows = raw.filter(F.col("file_path").isin([f for f, _ in batch]))
-        add_events(wh, staging.stage_events(rows), f"batch-{number}")
-        _note_loaded(wh, LEDGER, STAGING, batch, number)
-        number += 1
-    return loaded_files(wh).select("file_path", "rows_loaded")
+    done = loads.loaded_files(wh)
+    fresh = raw.join(done.select("file_path"), "file_path", "left_anti")
+    files = staging.check_event_files(fresh)
+    if not files.isEmpty():
+        batch = loads.next_batch(wh)
+        loads.add(wh, loads.STAGING, staging.stage_events(fresh), f"batch-{batch}")
+        loads.note_files(wh, loads.STAGING, files, batch)
+    return loads.loaded_files(wh).select("file_path", "rows_loaded")
 
 
 def merge_latest_users(current: DataFrame | None, events: DataFrame) -> DataFrame:
@@ -74,16 +57,16 @@ def upsert_users(wh: Warehouse, raw: DataFrame, table: str = "users_latest") ->
     The latest event wins whatever the order of files, so all of them are merged in
     one pass. A stop before the files are noted repeats the merge, which changes nothing.
     """
-    ledger = table + "_files"
-    done = wh.read(ledger, LEDGER_SCHEMA) if wh.exists(ledger) else wh.spark.createDataFrame([], LEDGER_SCHEMA)
-    todo = pending_files(raw, done)
-    if todo:
-        fresh = raw.join(done.select("file_path"), "file_path", "left_anti")
-        staging.check_event_numbers(fresh)
-        current = wh.read(table) if wh.exists(table) else None
+    schema = T.StructType([*USERS.fields, T.StructField("last_seen", T.TimestampType())])
+    done = wh.read(table + "_merged", "file_path string") if wh.exists(table + "_merged") else raw.select("file_path").limit(0)
+    fresh = raw.join(done, "file_path", "left_anti")
+    files = staging.check_event_files(fresh)
+    if not files.isEmpty():
+        current = wh.read(table, schema) if wh.exists(table) else None
         wh.replace(table, merge_latest_users(current, staging.stage_events(fresh)))
-        _note_loaded(wh, ledger, table, todo, 0)
-    return wh.read(table)
+        wh.append(table + "_merged", files.select("file_path"))
+    wh.open(table)
+    return wh.read(table, schema)
 
 
 def merge_song_delivery(wh: Warehouse, catalog: DataFrame, files: DataFrame, table: str = "songs_keyed") -> DataFrame:
@@ -91,7 +74,7 @@ def merge_song_delivery(wh: Warehouse, catalog: DataFrame, files: DataFrame, tab
     base = star.build_songs_keyed(staging.stage_songs(catalog))
     parsed = ingest.classify_song_files(files)
     delivered = ingest.staged_songs(parsed).filter(F.col("song_id").isNotNull())
-    wh.replace(table + "_quarantine", ingest.rejected_songs(parsed))
+    wh.replace("songs_quarantine", ingest.rejected_songs(parsed))
     incoming = star.keyed_songs(delivered.select("song_id", *star.SONG_ATTRIBUTES))
     kept = base.join(incoming.select("song_id"), "song_id", "left_anti")
     return wh.replace(table, kept.unionByName(incoming))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tunestar.operators import reports, staging, star
 from tunestar.plans import loads
-from tunestar.warehouse import Warehouse, guard_required
+from tunestar.warehouse import Warehouse
 
 STAR_TABLES = ["songplays", "users", "songs", "artists", "time"]
 ALL_TABLES = ["staging_events", "staging_songs"] + STAR_TABLES
@@ -22,10 +22,10 @@ ALL_TABLES = ["staging_events", "staging_songs"] + STAR_TABLES
 
 def load_staging(wh: Warehouse, raw_events: DataFrame, raw_songs: DataFrame) -> None:
     """Check, then replace staging_events and staging_songs."""
-    staging.check_event_numbers(raw_events)
+    files = staging.check_event_files(raw_events)
     staging.check_song_rows(raw_songs)
-    loads.refresh_events(wh, raw_events)
-    wh.replace("staging_songs", guard_required(staging.stage_songs(raw_songs), "staging_songs"))
+    loads.replace_all(wh, loads.STAGING, staging.stage_events(raw_events), files)
+    loads.replace_all(wh, loads.SONGS, staging.stage_songs(raw_songs))
 
 
 def star_tables(events: DataFrame, songs: DataFrame) -> dict[str, DataFrame]:
@@ -41,9 +41,12 @@ def star_tables(events: DataFrame, songs: DataFrame) -> dict[str, DataFrame]:
 
 def build_star(wh: Warehouse) -> None:
     """Replace the five star tables from the stored staging tables."""
-    tables = star_tables(loads.staged_events(wh), wh.read("staging_songs"))
+    # Read before the tables: a load that finishes meanwhile is not taken for included.
+    sources = loads.included_loads(wh)
+    tables = star_tables(loads.stored(wh), loads.stored(wh, loads.SONGS))
     for name in STAR_TABLES:
-        wh.replace(name, guard_required(tables[name], name))
+        loads.replace_all(wh, name, tables[name])
+    loads.note_included(wh, sources)
 
 
 def row_counts(wh: Warehouse, names: list[str]) -> DataFrame:
@@ -74,24 +77,17 @@ def full_refresh(wh: Warehouse, raw_events: DataFrame, raw_songs: DataFrame) ->
 def write_clustered(wh: Warehouse, prefix: str = "clustered_", partitions: int | None = None) -> DataFrame:
     """Rewrite stored tables with the warehouse's distribution and sort keys.
 
-    users and artists are hash-distributed by their keys; songplays and
-    staging_events are range-distributed and sorted by their ids, which gives
-    Parquet row groups tight min/max ranges for id lookups. Rows are unchanged.
+    users and artists are bucketed by their keys, so joining or grouping by these needs no
+    shuffle; songplays and staging_events are range-distributed and sorted by their ids,
+    which gives Parquet row groups tight min/max ranges for id lookups. Rows are unchanged.
     """
-    spark = wh.spark
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    layouts = {
-        "staging_events": lambda df: df.repartitionByRange(n, "event_id").sortWithinPartitions("event_id"),
-        "songplays": lambda df: df.repartitionByRange(n, "songplay_id").sortWithinPartitions("songplay_id"),
-        "users": lambda df: df.repartition(n, "user_id"),
-        "artists": lambda df: df.repartition(n, "artist_id"),
-    }
-    for name, layout in layouts.items():
-        wh.replace(prefix + name, layout(wh.read(name).drop(loads.LOAD)))
-    return spark.createDataFrame(
-        [(name, wh.read(prefix + name).count()) for name in layouts],
-        "table_name string, row_count bigint",
-    )
+    n = partitions or int(wh.spark.conf.get("spark.sql.shuffle.partitions"))
+    written = []
+    for name, key in (("staging_events", "event_id"), ("songplays", "songplay_id")):
+        written.append((name, wh.replace(prefix + name, wh.read(name).repartitionByRange(n, key).sortWithinPartitions(key))))
+    for name, key in (("users", "user_id"), ("artists", "artist_id")):
+        written.append((name, wh.replace_bucketed(prefix + name, wh.read(name), key, n)))
+    return wh.spark.createDataFrame([(name, table.count()) for name, table in written], "table_name string, row_count bigint")
 
 
 def write_plays_partitioned(wh: Warehouse, fact: DataFrame, name: str = "songplays_by_month") -> DataFrame:
@@ -100,11 +96,6 @@ def write_plays_partitioned(wh: Warehouse, fact: DataFrame, name: str = "songpla
     Dynamic partition overwrite replaces only the months present in ``fact``
     and leaves other months alone. Returns rows per partition written.
     """
-    out = fact.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time"))
+    out = fact.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time")).checkpoint()
     wh.replace_partitions(name, out.hint("rebalance", "year", "month"), ["year", "month"])
-    written = out.select("year", "month").distinct()
-    stored = wh.read(name).groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
-    same = stored["year"].eqNullSafe(written["year"]) & stored["month"].eqNullSafe(written["month"])
-    return stored.join(written, same, "left_semi").select(
-        stored["year"].cast("int").alias("year"), stored["month"].cast("int").alias("month"), "rows"
-    )
+    return out.groupBy("year", "month").agg(F.count("*").alias("rows"))

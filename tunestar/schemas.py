@@ -86,6 +86,17 @@ TABLES = {
     "time": TIME,
 }
 
+# Tables beside the seven: what could not be loaded, and the fact by month.
+SIDE_TABLES = {
+    "event_lines_quarantine": "file_path string, line string, reason string",
+    "song_files_quarantine": "file_path string, reason string",
+    "songs_quarantine": "file_path string, reason string",
+    "songplays_by_month": T.StructType([*SONGPLAYS.fields, T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())]),
+}
+
+# Tables whose folders give columns of their own.
+PARTITIONED = {"songplays_by_month"}
+
 # Columns the warehouse declares NOT NULL, per table, in declaration order.
 REQUIRED_COLUMNS = [
     ("staging_events", "event_id"),

@@ -2,70 +2,103 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql.types import StructType
 
-from tunestar.schemas import REQUIRED_COLUMNS, TABLES
+from tunestar.schemas import PARTITIONED, REQUIRED_COLUMNS, SIDE_TABLES, TABLES
+
+_VERSION = re.compile(r"v(\d+)-\w+")
+_DONE, _DROPPED = "_SUCCESS", "_DROPPED"
+_MADE_HERE = "tunestar.table"
 
 
 class Warehouse:
     """Named Parquet tables under ``root`` (any Hadoop-compatible URI).
 
-    A table's folder holds numbered versions. Replacing a table writes the next
-    version, and readers take the last one that was written to its end, so a stopped
-    write leaves the table as it was and a query may read the table it replaces.
-    Earlier versions stay until the deployment's retention removes them.
+    A table's folder holds versions. Replacing a table writes the next version, and
+    readers take the last one that was written to its end, so a stopped write leaves the
+    table as it was and a query may read the table it replaces. Every attempt to write a
+    version has a name of its own; what is noted about a version never counts for another.
+
+    With ``database``, tables created in that database of Spark's catalogue always show
+    the current version, to every session.
+
+    Only folders that this object wrote are ever deleted. What earlier runs left behind is
+    listed by ``drop`` and ``forget_versions``, for the deployment to remove.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.database = database
+        self._written: set[str] = set()
+
+    def _path(self, *parts: str):
+        """A Hadoop path and its file system."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/".join(parts))
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _mark(self, *parts: str) -> None:
+        path, fs = self._path(*parts)
+        fs.create(path).close()
 
     def folder(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _versions(self, name: str) -> dict[int, bool]:
-        """Version numbers of a table, and whether each is complete."""
-        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
-        folder = hadoop.Path(self.folder(name))
-        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(folder):
-            return {}
-        paths = [status.getPath() for status in fs.listStatus(folder)]
-        return {int(p.getName()[1:]): fs.exists(hadoop.Path(p, "_SUCCESS")) for p in paths if p.getName()[1:].isdigit()}
+    def _versions(self, name: str) -> list[str]:
+        """All versions in the order in which they were begun."""
+        folder, fs = self._path(self.folder(name))
+        found = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+        return sorted((v for v in found if _VERSION.fullmatch(v)), key=lambda v: (int(_VERSION.fullmatch(v)[1]), v))
 
-    def version(self, name: str) -> int:
-        """The version readers see; 0 if there is none."""
-        return max((n for n, complete in self._versions(name).items() if complete), default=0)
+    def _has(self, name: str, version: str, marker: str) -> bool:
+        path, fs = self._path(self.folder(name), version, marker)
+        return fs.exists(path)
 
-    def next_version(self, name: str) -> int:
-        return max(self._versions(name), default=0) + 1
+    def version(self, name: str) -> str:
+        """The version readers see; empty if there is none."""
+        last = next((v for v in reversed(self._versions(name)) if self._has(name, v, _DONE)), "")
+        return "" if last and self._has(name, last, _DROPPED) else last
 
-    def path(self, name: str, version: int | None = None) -> str:
-        return f"{self.folder(name)}/v{version or self.version(name)}"
+    def new_version(self, name: str) -> str:
+        """A name for a version to be written, which no other attempt has."""
+        last = max((int(_VERSION.fullmatch(v)[1]) for v in self._versions(name)), default=0)
+        return f"v{last + 1}-{uuid.uuid4().hex[:8]}"
+
+    def path(self, name: str, version: str | None = None) -> str:
+        return f"{self.folder(name)}/{version or self.version(name)}"
 
     def exists(self, name: str) -> bool:
-        return self.version(name) > 0
+        return bool(self.version(name))
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """The table's rows; tables with a declared schema may be empty."""
-        schema = schema or TABLES.get(name)
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self.path(name))
+        """The table's rows; tables with a declared schema may be empty.
+
+        With a schema of the caller's own, folders named ``column=value`` give columns too.
+        """
+        declared = TABLES.get(name) or SIDE_TABLES.get(name)
+        reader = self.spark.read.schema(schema or declared) if schema or declared else self.spark.read
+        whole = not schema and declared and name not in PARTITIONED
+        return reader.option("recursiveFileLookup", bool(whole)).parquet(self.path(name))
 
-    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None, version: str | None = None) -> DataFrame:
         """Write ``df`` as the table's whole new content."""
-        df.write.partitionBy(*partition_by or []).parquet(self.path(name, self.next_version(name)))
+        path = self.path(name, version or self.new_version(name))
+        self._written.add(path)
+        df.write.partitionBy(*partition_by or []).parquet(path)
+        self._show(name)
         return self.read(name)
 
-    def _open(self, name: str) -> str:
+    def open(self, name: str) -> str:
         """Path of the current version; an empty first one if there is none."""
         if not self.exists(name):
-            hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
-            marker = hadoop.Path(self.path(name, self.next_version(name)), "_SUCCESS")
-            marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(marker).close()
+            version = self.new_version(name)
+            self._written.add(self.path(name, version))
+            self._mark(self.folder(name), version, _DONE)
         return self.path(name)
 
     def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
@@ -78,11 +111,99 @@ class Warehouse:
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
-            .parquet(self._open(name))
+            .parquet(self.open(name))
         )
+        self._show(name)
 
     def append(self, name: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(self._open(name))
+        df.write.mode("append").parquet(self.open(name))
+        self._show(name)
+
+    def _delete(self, name: str, versions: list[str]) -> list[str]:
+        """Delete those of the versions that this object wrote; returns the paths of the others."""
+        paths = [self.path(name, v) for v in versions]
+        for written in self._written.intersection(paths):
+            path, fs = self._path(written)
+            fs.delete(path, True)
+            self._written.remove(written)
+            paths.remove(written)
+        return paths
+
+    def forget_versions(self, name: str) -> list[str]:
+        """Keep no version but the current one; returns the paths of those that stay on disk."""
+        current = self.version(name)
+        return self._delete(name, [v for v in self._versions(name) if v != current])
+
+    def drop(self, name: str) -> list[str]:
+        """Drop a table and its versions; without one, nothing happens.
+
+        From then on nothing of it can be read, and notes on its versions no longer count.
+        Returns the paths of versions that stay on disk.
+        """
+        if self.database and self.spark.catalog.tableExists(self._full_name(name)):
+            self._check_made_here(name)
+            self.spark.sql(f"DROP TABLE {self._full_name(name)}")
+        if not self.exists(name):
+            return []
+        old = [v for v in self._versions(name) if not self._has(name, v, _DROPPED)]
+        dropped = self.new_version(name)
+        self._mark(self.folder(name), dropped, _DROPPED)
+        self._mark(self.folder(name), dropped, _DONE)
+        return self._delete(name, old)
+
+    # --- the catalogue ---------------------------------------------------------------
+
+    def _full_name(self, name: str) -> str:
+        return f"`{self.database}`.`{name}`"
+
+    def _create_database(self) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+
+    def _check_made_here(self, name: str) -> None:
+        """Refuse to touch a table that happens to have the name of one of ours."""
+        properties = {r["key"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self._full_name(name)}").collect()}
+        if _MADE_HERE not in properties:
+            raise ValueError(f"table {self._full_name(name)} exists and does not belong to a warehouse")
+
+    def create(self, name: str) -> None:
+        """Create a declared table, empty unless it has rows already, and name it in the catalogue."""
+        self.open(name)
+        if not self.database:
+            return
+        if self.spark.catalog.tableExists(self._full_name(name)):
+            self._check_made_here(name)
+        else:
+            self._create_database()
+            columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in TABLES[name].fields)
+            # Loads are folders below the version; their names are no column of the table.
+            self.spark.sql(
+                f"CREATE TABLE {self._full_name(name)} ({columns}) USING parquet OPTIONS (recursiveFileLookup 'true') "
+                f"LOCATION '{self.path(name)}' TBLPROPERTIES ('{_MADE_HERE}' = '{name}')"
+            )
+        self._show(name)
+
+    def replace_bucketed(self, name: str, df: DataFrame, key: str, buckets: int) -> DataFrame:
+        """Replace a table of the catalogue, its rows dealt out and sorted by ``key``.
+
+        Two tables with the same number of buckets are joined on their keys without a
+        shuffle, and so is a table grouped by its key.
+        """
+        self._create_database()
+        if self.spark.catalog.tableExists(self._full_name(name)):
+            self._check_made_here(name)
+        path = self.path(name, self.new_version(name))
+        self._written.add(path)
+        rows = df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        rows.option("path", path).mode("overwrite").saveAsTable(self._full_name(name))
+        self.spark.sql(f"ALTER TABLE {self._full_name(name)} SET TBLPROPERTIES ('{_MADE_HERE}' = '{name}')")
+        return self.spark.table(self._full_name(name))
+
+    def _show(self, name: str) -> None:
+        """Let the catalogue's table follow the current version."""
+        if self.database and name in TABLES and self.spark.catalog.tableExists(self._full_name(name)):
+            self._check_made_here(name)
+            self.spark.sql(f"ALTER TABLE {self._full_name(name)} SET LOCATION '{self.path(name)}'")
+            self.spark.sql(f"REFRESH TABLE {self._full_name(name)}")
 
 
 def guard_required(df: DataFrame, table: str) -> DataFrame:
