@@ -30,6 +30,18 @@ def test_names_after_many_others_count():
     assert parse(f'<div class="{utilities} sidebar">x</div>').names[-1][-1] == "sidebar"
 
 
+def test_states_of_wrappers_say_nothing_about_the_article():
+    # Articles made up for the test.
+    paragraphs = ["The harbour was quiet, and the boats lay still.", "Nobody spoke of the storm that had passed, or of the one to come."]
+    article = "<h1>Quiet harbour</h1>" + "".join(f"<p>{p}</p>" for p in paragraphs * 3)
+    around = '<nav><ul><li><a href="/">Home</a><li><a href="/n">News</a></ul></nav>{}<footer>&copy; Harbour News</footer>'
+    text = "\n".join(["Quiet harbour", *paragraphs * 3])
+    pages = [f'<body class="{name}">{around.format(f"<article>{article}</article>")}</body>' for name in ("has-sidebar", "page no-banner", "with-comments hasAds")]
+    pages += [f"<body>{around.format(f'<div class={name}><article>{article}</article></div>')}</body>" for name in ("no-banner", "has-sidebar", "without-ads")]
+    bare = f'<body><div><ul><li><a href="/">Home</a><li><a href="/n">News</a></ul></div><div>{article}</div><div>&copy; Harbour News</div></body>'
+    assert default_extractor().extract([*pages, bare]) == [text] * 7
+
+
 def test_held_out_layouts():
     extractor = default_extractor()
     pages = [_Page(seed).html() for seed in range(9000, 9060)]
@@ -65,7 +77,7 @@ def test_url_verdicts(spark):
         ("http://casinobets.example.org/de/9", "casinobets.example.org", "/de/9", None, "block"),
         (None, "", "", None, "allow"),
         ("example.com/en/", "", "", None, "allow"),
-    ]
+    ]
     rows = [(i, url[0]) for i, url in enumerate(urls)] + [(100 + i, f"http://news{i % 9}.example.org/de/{i}") for i in range(200)]
     found = {r["page_id"]: r for r in judge_urls(spark.createDataFrame(rows, "page_id bigint, url string"), rules).collect()}
     for i, (_, host, path, rule, verdict) in enumerate(urls):

@@ -32,6 +32,8 @@ INLINE = frozenset(
 # An element of the key ends an open element of the value, up to the nearest of the barriers.
 ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr", "td": "td th", "th": "td th", "option": "option"}
 BARRIERS = frozenset("ul ol dl table body div article section main".split())
+# First words of names that describe a page's state and not the element's own content.
+STATES = frozenset("has have hide hides is no not show shows with without".split())
 PAGES_AT_ONCE = 256
 
 
@@ -69,7 +71,10 @@ class _Tree(HTMLParser):
         named = [f"<{tag}"]
         for key, value in attrs:
             if key in ("class", "id", "role") and value:
-                named += re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower())
+                for name in value.split():
+                    words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
+                    # "has-sidebar" tells of an element elsewhere, "sidebar" of this one.
+                    named += ["-".join(words)] if words and words[0] in STATES else words
         self.tags.append(tag)
         self.parents.append(self.open[-1])
         self.depths.append(self.depths[self.open[-1]] + 1)
@@ -136,13 +141,19 @@ def describe(trees: list[_Tree], worth: dict[str, float]) -> Elements:
         above_low[level] = np.minimum(above_low[level], above_low[parent[level]])
         above_high[level] = np.maximum(above_high[level], above_high[parent[level]])
     text, links, marks, count = sums.T
+    # Elements follow each other in page order, so what their texts add up to is their place.
+    before = np.cumsum(own) - own
+    before -= before[first][page]
+    largest = np.zeros(n)
+    np.maximum.at(largest, parent[depth > 0], text[depth > 0])
     children = np.bincount(parent[depth > 0], minlength=n)
     siblings = np.maximum(children[parent], 1)
     features = [
         low, high, above_low, above_high, depth, siblings,
         np.log1p(own), np.log1p(text), links / (text + 1), marks / (text + 1), text / count,
         text / (text[first][page] + 1), text * siblings / (text[parent] + 1), np.log1p(count),
-    ]
+        before / (text[first][page] + 1), text / (largest[parent] + 1), np.log1p(text[parent]),
+    ]
     return Elements(first, parent, depth, np.stack(features, axis=1))
 
 

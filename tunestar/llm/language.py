@@ -135,7 +135,8 @@ def fit(docs: DataFrame, training: Column, per_language: int = TRAIN_PER_LANGUAG
     """Train on snippets of about ``per_language`` labelled texts of each language.
 
     The texts are those with the smallest hashes of their id; each gives two snippets
-    of SNIPPET characters, from its start and its middle. None if nothing is labelled.
+    of SNIPPET characters, from places drawn by hash over the whole text. None if nothing
+    is labelled.
     """
     text = F.col("text").cast("string")
     labelled = docs.where(training & F.col("lang").isNotNull() & text.rlike(r"\p{L}"))
@@ -146,10 +147,11 @@ def fit(docs: DataFrame, training: Column, per_language: int = TRAIN_PER_LANGUAG
     for language, size in sizes.items():
         chance = F.when(F.col("lang") == language, min(1.0, per_language / size)).otherwise(chance)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    middle = (F.length(text) / 2).cast("int") + 1
+    places = F.greatest(F.length(text) - SNIPPET, F.lit(0)) + 1
+    starts = [F.pmod(F.xxhash64("doc_id", F.lit(i)), places).cast("int") + 1 for i in (1, 2)]
     sample = (
         labelled.where(draw <= chance)
-        .select("doc_id", "lang", F.array(text.substr(F.lit(1), F.lit(SNIPPET)), text.substr(middle, F.lit(SNIPPET))).alias("s"))
+        .select("doc_id", "lang", F.array(*(text.substr(start, F.lit(SNIPPET)) for start in starts)).alias("s"))
         .orderBy("doc_id", "s")
         .collect()
     )

@@ -7,6 +7,7 @@ commonly give them. Elements that hold main text carry the attribute ``data-main
 from __future__ import annotations
 
 import random
+import re
 
 MAIN = "article|main|content|post|entry|story|article-body|post-content|entry-content|main-content|text|page-content"
 AROUND = "wrapper|container|page|layout|row|col|site|outer|inner|grid"
@@ -21,6 +22,7 @@ CLUTTER = {
     "comments": "comments|comment|comment-list|replies|discussion|respond|comment-body",
     "share": "share|social|tags|meta|byline-links|pagination",
 }
+STATES = "has|no|with|without|is|hide|show"
 # Elements that name their purpose themselves.
 ELEMENTS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
 
@@ -95,10 +97,20 @@ class _Page:
         after = self.random.choices(["sidebar", "comments", "footer", "advert", "notice", "share", "form"], k=self.random.randint(0, 5))
         body = "".join([*map(self.clutter, before), self.main(), *map(self.clutter, after)])
         for _ in range(self.random.randint(0, 2)):
-            body = f"<div {self.name(AROUND)}>{body}</div>"
-        return f"<html><head><title>{self.text(2, 6)}</title></head><body>{body}</body></html>"
+            body = f'<div class="{self.random.choice(AROUND.split("|"))} {self.states()}">{body}</div>'
+        page = f"<html><head><title>{self.text(2, 6)}</title></head><body class=\"{self.states()}\">{body}</body></html>"
+        if self.random.random() < 0.2:
+            # Some sites give no telling names at all.
+            page = re.sub(r' (class|id)="[^"]*"', "", page)
+            page = re.sub(r"<(/?)(nav|header|footer|aside|form|article|main|section)\b", r"<\1div", page)
+        return page
 
+    def states(self) -> str:
+        """Names that mention other parts of the page, as frameworks put on wrappers."""
+        names = [name for names in CLUTTER.values() for name in names.split("|")]
+        return " ".join(f"{self.random.choice(STATES.split('|'))}-{self.random.choice(names)}" for _ in range(self.random.choice([0, 0, 1, 2])))
 
-def training_pages(count: int = 600) -> list[str]:
+
+def training_pages(count: int = 800) -> list[str]:
     """The same ``count`` pages every time."""
     return [_Page(seed).html() for seed in range(count)]
