@@ -1,7 +1,10 @@
 """Main text and urls of web pages."""
 
+from itertools import product
+
 import numpy as np
 
+from tunestar.llm import url_filter
 from tunestar.llm.boosted_trees import fit_trees
 from tunestar.llm.html_text import default_extractor, extract_text, parse
 from tunestar.llm.training_pages import _Page
@@ -83,3 +86,18 @@ def test_url_verdicts(spark):
     for i, (_, host, path, rule, verdict) in enumerate(urls):
         assert tuple(found[i])[1:5] == (host, path, rule, verdict)
     assert all(found[100 + i]["verdict"] == "allow" for i in range(200))
+
+
+def test_rare_words_count_in_large_tables(spark, monkeypatch):
+    # With few frequent words, all evidence comes by the join and must not change.
+    urls = [(i, f"http://{a}{b}.example.org/{c}/{i}") for i, (a, b, c) in enumerate(product(["casino", "garden", "poker", "river"], ["club", "shop"], "xyz"))]
+    urls += [(100 + i, f"http://{name}-notes.example.org/jackpots") for i, name in enumerate(["quiet", "quiet"])] + [(0, urls[0][1]), (200, None)]
+    table = spark.createDataFrame(urls, "page_id bigint, url string")
+
+    def judged():
+        return sorted((r["page_id"], r["verdict"], round(r["log_odds"], 9)) for r in judge_urls(table, []).collect())
+
+    expected = judged()
+    assert len(expected) == len(urls)
+    monkeypatch.setattr(url_filter, "FREQUENT", 3)
+    assert {r[0] for r in judged() if r[1] == "block"} == {r[0] for r in expected if r[1] == "block"} != set()

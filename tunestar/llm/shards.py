@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunestar.operators.ids import dense_ids
+from tunestar.llm.joins import broadcast_if_small
+from tunestar.operators.ids import dense_ids, running_totals
 
 BITS = 4
 SHARDS = 16
@@ -49,12 +50,13 @@ def hilbert_index(cell: tuple[int, ...], bits: int) -> int:
     return index
 
 
-def _ordered_number(df: DataFrame, name: str) -> Column:
-    """A number that sorts like the column; text by its first seven bytes."""
-    if dict(df.dtypes)[name] == "string":
-        digits = F.rpad(F.substring(F.hex(F.encode(F.col(name), "UTF-8")), 1, 14), 14, "0")
-        return F.conv(digits, 16, 10).cast("double")
-    return F.col(name).cast("double")
+def _text_ranges(df: DataFrame, name: str, bits: int) -> DataFrame:
+    """Every value of a text column and its range, by how many rows have smaller values."""
+    counts = df.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("_value")).agg(F.count("*").alias("n"))
+    placed = running_totals(counts, ["_value"], "n", "upto").checkpoint()
+    total = placed.agg(F.coalesce(F.max("upto"), F.lit(1))).first()[0]
+    middle = (F.col("upto") - F.col("n") / 2) * (1 << bits) / total
+    return placed.select("_value", F.floor(middle).cast("int").alias("_range"))
 
 
 def along_curve(df: DataFrame, dimensions: list[str], bits: int = BITS) -> DataFrame:
@@ -63,19 +65,23 @@ def along_curve(df: DataFrame, dimensions: list[str], bits: int = BITS) -> DataF
     Each dimension (text or number) is cut at quantiles of all rows into 2 ** bits
     ranges; NULL belongs to the lowest.
     """
-    numbers = [_ordered_number(df, d) for d in dimensions]
-    steps = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = df.agg(*(F.percentile_approx(n, steps).alias(f"c{i}") for i, n in enumerate(numbers))).first()
-    ranges = []
-    for i, (number, points) in enumerate(zip(numbers, cuts, strict=True)):
+    kinds, steps = dict(df.dtypes), [i / (1 << bits) for i in range(1, 1 << bits)]
+    numbers = [(i, F.col(d).cast("double")) for i, d in enumerate(dimensions) if kinds[d] != "string"]
+    cuts = df.agg(F.count("*"), *(F.percentile_approx(n, steps) for _, n in numbers)).first()[1:]
+    placed = df
+    for (i, number), points in zip(numbers, cuts, strict=True):
         above = [F.coalesce((number > point).cast("int"), F.lit(0)) for point in points or []]
-        ranges.append(sum(above, F.lit(0)).alias(f"_range{i}"))
+        placed = placed.withColumn(f"_range{i}", sum(above, F.lit(0)))
+    for i, name in enumerate(dimensions):
+        if kinds[name] == "string":
+            ranges = broadcast_if_small(_text_ranges(df, name, bits).toDF(f"_value{i}", f"_range{i}"))
+            placed = placed.join(ranges, F.col(name) == F.col(f"_value{i}"), "left").drop(f"_value{i}").fillna(0, [f"_range{i}"])
     names = [f"_range{i}" for i in range(len(dimensions))]
     cells = [(*cell, hilbert_index(cell, bits)) for cell in product(range(1 << bits), repeat=len(dimensions))]
     schema = ", ".join(f"{name} int" for name in [*names, "curve"])
     # The grid has 2 ** (bits * dimensions) cells, whatever the data.
     grid = F.broadcast(df.sparkSession.createDataFrame(cells, schema))
-    return df.select("*", *ranges).join(grid, names).drop(*names)
+    return placed.join(grid, names).drop(*names)
 
 
 def assign_shards(df: DataFrame, dimensions: list[str], ties: list[str], shards: int = SHARDS, bits: int = BITS) -> DataFrame:

@@ -5,8 +5,9 @@ Host names often run words together. A unigram model splits them into the most
 likely words (Viterbi), and multinomial naive Bayes scores those words and the words
 of the path. Its labels come from the urls themselves: a url whose host holds one
 of the seed words is taken as unwanted, so words that keep such company count as
-evidence too. Word counts cover all urls; a task gets only words that make up at
-least ``1 / FREQUENT`` of them, so the models' size does not follow the data.
+evidence too. Every word of every url counts. Tasks hold the evidence of words that make
+up at least ``1 / FREQUENT`` of all; that of rarer words is joined to the urls they occur
+in, so no task's memory follows the data.
 """
 
 from __future__ import annotations
@@ -73,14 +74,15 @@ class Segmenter:
         total = sum(counts.values()) + 1
         self.cost = {word: math.log(total / n) for word, n in counts.items()}
         self.unknown = math.log(total)
+        self.longest = max(LONGEST, *map(len, counts)) if counts else LONGEST
         self.split = lru_cache(maxsize=100_000)(self._split)
 
     def _split(self, name: str) -> tuple[str, ...]:
-        """An unknown word costs more with every letter; known words may be LONGEST letters."""
+        """An unknown word costs more with every letter; known words may be as long as they are."""
         best: list[tuple[float, int]] = [(0.0, 0)]
         for end in range(1, len(name) + 1):
             options = []
-            for start in range(max(0, end - LONGEST), end):
+            for start in range(max(0, end - self.longest), end):
                 size = end - start
                 cost = self.cost.get(name[start:end], self.unknown + 2.3 * size)
                 options.append((best[start][0] + cost, start))
@@ -117,33 +119,48 @@ def _word_slices(counts: dict[str, int]) -> Callable:
 
 
 def _score_slices(counts: dict[str, int], evidence: dict[str, float]) -> Callable:
+    """Sum the frequent words' evidence of each url and list its other words."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         segmenter = Segmenter(counts)
         for batch in batches:
-            pairs = (segmenter.words(host, path) for host, path in zip(batch.host, batch.path, strict=True))
-            odds = [sum(evidence.get(word, 0.0) for word in (*in_host, *in_path)) for in_host, in_path in pairs]
-            yield batch.assign(log_odds=[evidence[""] + x for x in odds])
+            odds, rare = [], []
+            for host, path in zip(batch.host, batch.path, strict=True):
+                words = [word for part in segmenter.words(host, path) for word in part]
+                odds.append(sum(evidence.get(word, 0.0) for word in words))
+                rare.append([word for word in words if word not in evidence])
+            yield batch.assign(log_odds=odds, rare=rare)
 
     return run
 
 
-def _fit(urls: DataFrame) -> tuple[dict[str, int], dict[str, float]]:
+class _Words(NamedTuple):
+    segments: dict[str, int]
+    """Frequent words and how often they occur, to split hosts with."""
+    evidence: dict[str, float]
+    """Log odds of frequent words."""
+    rare: DataFrame
+    """``word`` and ``odds`` of all other words."""
+    prior: float
+
+
+def _fit(urls: DataFrame) -> _Words:
     # Hyphens and dots show where words end; names without a hyphen may be several words.
     parts = F.explode(F.split(F.concat_ws("/", F.when(F.col("host").contains("-"), F.col("host")), F.lower("path")), r"[^\p{L}]+"))
-    counted = urls.select(parts.alias("word")).where("length(word) BETWEEN 2 AND 20").groupBy("word").count()
+    counted = urls.select(parts.alias("word")).where(F.length("word") > 1).groupBy("word").count()
     total = counted.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     words = {r["word"]: r["count"] for r in counted.where(F.col("count") * FREQUENT >= total).collect()}
     floor = total // 1000 + 1
     words |= {word: max(words.get(word, 0), floor) for word in SEEDS + COMMON}
 
     labelled = urls.mapInPandas(_word_slices(words), "word string, good bigint, bad bigint")
-    by_word = labelled.groupBy("word").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+    by_word = labelled.groupBy("word").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).checkpoint()
     good, bad, distinct = by_word.agg(F.coalesce(F.sum("good"), F.lit(0)), F.coalesce(F.sum("bad"), F.lit(0)), F.count("*")).first()
     balance = math.log((good + SMOOTHING * distinct + 1) / (bad + SMOOTHING * distinct + 1))
-    frequent = by_word.where((F.col("good") + F.col("bad")) * FREQUENT >= good + bad).collect()
-    evidence = {r["word"]: math.log((r["bad"] + SMOOTHING) / (r["good"] + SMOOTHING)) + balance for r in frequent}
-    evidence[""] = math.log((bad + 1) / (good + 1))  # how common unwanted words are
-    return words, evidence
+    odds = (F.log((F.col("bad") + SMOOTHING) / (F.col("good") + SMOOTHING)) + balance).alias("odds")
+    is_frequent = (F.col("good") + F.col("bad")) * FREQUENT >= good + bad
+    evidence = {r["word"]: r["odds"] for r in by_word.where(is_frequent).select("word", odds).collect()}
+    return _Words(words, evidence, by_word.where(~is_frequent).select("word", odds), math.log((bad + 1) / (good + 1)))
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -155,10 +172,16 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     """
     host, path = url_parts(F.col("url").cast("string"))
     urls = pages.select(F.col("page_id").cast("bigint"), host.alias("host"), path.alias("path"))
-    counts, evidence = _fit(urls.select("host", "path"))
-    scored = urls.mapInPandas(
-        _score_slices(counts, evidence), "page_id bigint, host string, path string, log_odds double"
-    )
+    words = _fit(urls.select("host", "path"))
+    numbered = urls.withColumn("row", F.monotonically_increasing_id())
+    schema = "page_id bigint, host string, path string, row bigint, log_odds double, rare array<string>"
+    scored = numbered.mapInPandas(_score_slices(words.segments, words.evidence), schema)
+    if not words.rare.isEmpty():
+        # Stored, so that a lost task can't number the rows anew between the two readings.
+        scored = scored.checkpoint()
+        more = scored.select("row", F.explode("rare").alias("word")).join(words.rare, "word").groupBy("row").agg(F.sum("odds").alias("odds"))
+        scored = scored.join(more, "row", "left").withColumn("log_odds", F.col("log_odds") + F.coalesce("odds", F.lit(0.0)))
+    scored = scored.withColumn("log_odds", F.col("log_odds") + words.prior)
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     learned = F.when(F.col("log_odds") > 0, "block").otherwise("allow")
     return scored.select("page_id", "host", "path", rule.alias("rule"), F.coalesce(verdict, learned).alias("verdict"), "log_odds")
