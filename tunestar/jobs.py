@@ -21,7 +21,7 @@ from tunestar.operators import (
 )
 from tunestar.operators import songs as songs_ops
 from tunestar.operators.events import has_user, plays
-from tunestar.plans import catalog, describe, incremental, loads, privacy, refresh
+from tunestar.plans import catalog, charts, describe, incremental, loads, privacy, refresh
 from tunestar.sources import tables
 from tunestar.warehouse import Warehouse, guard_required
 
@@ -319,6 +319,16 @@ def table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return found[0].unionByName(found[1]).unionByName(found[2])
 
 
+def maintained_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most played songs after each newly delivered log file."""
+    wh = warehouse(spark, "charts")
+    refresh.load_staging(wh, tables.listen_events(spark, data_dir), tables.song_catalog(spark, data_dir))
+    loads.add(wh, loads.SONGS, ingest.load_song_files(tables.song_files(spark, data_dir)).drop("file_path"), "files")
+    loads.replace_all(wh, "songplays", star.build_songplays(wh.read("staging_events"), wh.read("staging_songs")))
+    charts.count_plays(wh)
+    return charts.deliver_to_charts(wh, tables.log_lines(spark, data_dir), tables.json_paths(spark, data_dir))
+
+
 def forget_cancelled_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the personal data of users who cancelled and did not come back."""
     wh = warehouse(spark, "forget")
