@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD, documents, sentence
-from tunestar.llm.class_ngrams import exchange_clusters, score_texts
+from tunestar.llm.class_ngrams import best_classes, exchange_clusters, log_chances, score_texts
 from tunestar.llm.language import UNDETERMINED, fit, identify_languages
 from tunestar.llm.quality import fit_rules, judge_quality
 
@@ -45,6 +45,39 @@ def test_classes_follow_who_stands_next_to_whom():
     assert len(set(group[:5])) == len(set(group[5:])) == 1 and group[0] != group[5]
 
 
+def test_every_word_joins_the_class_that_explains_it_best():
+    seen = np.array([[9, 0, 1], [0, 3, 0], [1, 1, 5], [0, 0, 1]])
+    between = np.array([[50, 2, 3], [1, 60, 4], [2, 5, 40]])
+    smoothed = between + 0.5
+    for counts, found in zip(seen, best_classes(seen, between), strict=True):
+        chances = [math.prod((smoothed[g, c] / smoothed[:, c].sum()) ** n for g, n in enumerate(counts)) for c in range(3)]
+        assert found == np.argmax(chances)
+
+
+def test_chances_of_all_words_add_up_to_one():
+    # Counts of four words after each of two classes; the first two words are one class.
+    after = np.array([[5, 1, 0, 2], [3, 0, 4, 1]])
+    own = np.array([0, 0, 1, 1])
+    between, words = after @ np.eye(2)[own], np.array([2.0, 2.0])
+    chances = 10 ** log_chances(between, words, unseen=1)
+    for row in chances:
+        assert abs(sum(row[c] * (n + 1) for c, n in zip(own, after.sum(axis=0), strict=True)) + row[1] - 1) < 1e-9
+
+
+def test_rare_words_are_scored_by_what_they_follow(spark):
+    # Words made up for the test: rare ones follow "un la" or "du ro", and only their first letter tells which.
+    draw = np.random.default_rng(3)
+
+    def text(markers, letters):
+        return " ".join(f"{markers[i % 2]} {letters[i % 2]}{n}x" for i, n in enumerate(draw.integers(4000, size=30)))
+
+    texts = [text(("un la", "du ro"), "ab") for _ in range(1500)] + [text(("un la", "du ro"), "ba") for _ in range(50)]
+    found = score_texts(documents(spark, texts), F.col("doc_id") < 1400).where("doc_id >= 1400").toPandas()
+    gain = (found.score - found.base_score) / found.n_tokens
+    usual, swapped = gain[found.doc_id < 1500], gain[found.doc_id >= 1500]
+    assert usual.min() > swapped.max() + 0.3
+
+
 def _measures(text):
     text = text or ""
     words = text.encode().split()

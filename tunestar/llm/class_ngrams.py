@@ -1,15 +1,18 @@
 """Log probabilities of texts under a class-based bigram model.
 
-Words belong to classes; a text's probability is the product of class-to-class
-transitions and of each word's chance within its class. Exchange clustering moves
-one word at a time to the class that makes the training text most likely.
-
-Clustered one by one are only words that make up at least ``1 / UNITS`` of the
-training tokens; the other words are clustered by their last three bytes. At most
-``2 * UNITS + 1`` units exist, however large the corpus, so their bigram counts fit
-the driver. Counts of single words cover the whole corpus: words with at least
-``1 / FREQUENT`` of the tokens (at most ``FREQUENT`` of them) go to every task, and
-the occurrences of all rarer words are joined with the stored counts.
+Every word belongs to a class. A word's chance is that of its class after the class of
+the word before, times its share of its own class.
+
+Classes are made in two steps of exchange clustering. The first settles 32 classes on the
+driver, from pairs of units: words that make up at least ``1 / UNITS`` of the training
+tokens, and all rarer words by their last three bytes. At most ``2 * UNITS + 1`` units
+exist, however large the corpus. The second counts on Spark, for every word of the
+vocabulary, the classes of the words before it, and in each sweep moves every word to
+the class that makes its own occurrences most likely. What stands before a word is always
+seen by its unit's class.
+
+Words with at least ``1 / FREQUENT`` of the tokens (at most ``FREQUENT`` of them) go to
+every task with their class; the occurrences of all rarer words are joined with theirs.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from tunestar.llm.wordhash import LOWER, Texts, find_words, mix, text_slices
 UNITS = 1000
 FREQUENT = 1_000_000
 CLASSES = 32
+SWEEPS = 6
 END = np.uint64(1)
 _BUFFERED = 2_000_000
 
@@ -156,39 +160,109 @@ def exchange_clusters(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 1
     return group
 
 
+def _classes_before(units: Units, group: np.ndarray, tokens: Tokens) -> np.ndarray:
+    """Class of what stands before each token. Each text starts after an end token."""
+    end = Tokens(np.array([END]), np.array([0]), np.array([0]))
+    return np.concatenate([group[units.of(end)], group[units.of(tokens)][:-1]])
+
+
+def _count_contexts(units: Units, group: np.ndarray) -> Callable:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        each = (_tokens(texts) for batch in batches for _, texts in text_slices(batch))
+        found = ((t.words, _classes_before(units, group, t)) for t in each)
+        return _summed(([mix(words + mix(before)), words, before] for words, before in found), ["key", "word", "before", "n"])
+
+    return count
+
+
+def best_classes(seen: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """The class that makes each word's occurrences most likely.
+
+    ``seen`` has a row per word with how often it follows each class, ``between`` how often
+    the words of each class (column) follow each class (row).
+    """
+    between = between + 0.5
+    return (seen @ np.log(between / between.sum(axis=0))).argmax(axis=1)
+
+
+def _seen(batch: pa.RecordBatch) -> np.ndarray:
+    lists = batch.column("contexts")
+    owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    before, n = lists.flatten().flatten()
+    seen = np.zeros((len(lists), CLASSES))
+    seen[owner, before.to_numpy()] = n.to_numpy()
+    return seen
+
+
+def _sum_classes(between: np.ndarray) -> Callable:
+    """For each class: how often its words follow each class, its words, and those seen once."""
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((CLASSES + 2, CLASSES))
+        for batch in batches:
+            seen = _seen(batch)
+            member = np.eye(CLASSES)[best_classes(seen, between)]
+            sums += np.vstack([seen.T @ member, member.sum(axis=0), (seen.sum(axis=1) == 1) @ member])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size)), pa.array(sums.ravel().astype(np.int64))], ["cell", "n"])
+
+    return total
+
+
+def _assign(between: np.ndarray) -> Callable:
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen = _seen(batch)
+            columns = [batch.column("word"), pa.array(seen.sum(axis=1).astype(np.int64)), pa.array(best_classes(seen, between))]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "n", "class"])
+
+    return assign
+
+
+def log_chances(between: np.ndarray, words: np.ndarray, unseen: int) -> np.ndarray:
+    """log10 of a word's chance after each class (row), by its own class (column), less log10(count + 1).
+
+    Each word counts once more than it occurred, and a word never seen once, in the class
+    ``unseen``. Transitions are smoothed by the classes' sizes, so all chances add up to 1.
+    """
+    size = between.sum(axis=0) + words
+    size[unseen] += 1
+    transition = (between + 10 * size / size.sum()) / (between.sum(axis=1, keepdims=True) + 10)
+    # A class without words is never looked up.
+    return np.log10(np.maximum(transition, 1e-300) / np.maximum(size, 1))
+
+
 class Model(NamedTuple):
     units: Units
     group: np.ndarray
-    transition: np.ndarray
-    """log10 P(class | class before)."""
-    emission: np.ndarray
-    """log10 P(unit | class), less log10 of what a rarer word's count + 1 is divided by."""
+    """Class of each unit."""
+    chances: np.ndarray
+    """As ``log_chances`` gives them."""
+    unseen: int
     frequent: np.ndarray
     log_count: np.ndarray
     """log10(count + 1) of each frequent word."""
+    own: np.ndarray
+    """Class of each frequent word."""
     base: float
     """log10 of what a word's count + 1 is divided by in the unigram model."""
 
 
 def _score_slices(model: Model) -> Callable:
     """Rows of two kinds: one with the sums of a text (rare 0), one per rare word of it (rare 1)."""
-    names = ["row", "doc_id", "word", "rare", "n_tokens", "n_known", "log_counts", "log_model"]
+    names = ["row", "doc_id", "word", "before", "rare", "n_tokens", "n_known", "log_counts", "log_model"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end_group = model.group[model.units.of(Tokens(np.array([END]), np.array([0]), np.array([0])))]
         for batch in batches:
             for rows, texts in text_slices(batch):
                 n = rows.num_rows
                 tokens = _tokens(texts)
-                unit = model.units.of(tokens)
-                group = model.group[unit]
-                before = np.concatenate([end_group, group[:-1]])
+                before = _classes_before(model.units, model.group, tokens)
                 distinct, where = np.unique(tokens.words, return_inverse=True)
                 place = np.minimum(np.searchsorted(model.frequent, distinct), len(model.frequent) - 1)
                 known = (model.frequent[place] == distinct)[where]
-                log_count = np.where(known, model.log_count[place][where], 0.0)
-                single = unit < len(model.units.words)
-                log_model = model.transition[before, group] + model.emission[unit] + np.where(single, 0.0, log_count)
+                place = place[where]
+                log_count = np.where(known, model.log_count[place], 0.0)
+                log_model = np.where(known, model.chances[before, model.own[place]] + log_count, 0.0)
                 row = rows.column("row").to_numpy(zero_copy_only=False)
                 per_text = [np.bincount(tokens.text, w, minlength=n) for w in (None, known, log_count, log_model)]
                 rare = np.flatnonzero(~known)
@@ -197,6 +271,7 @@ def _score_slices(model: Model) -> Callable:
                     np.concatenate([row, row[tokens.text[rare]]]),
                     rows.column("doc_id").take(pa.array(np.concatenate([np.arange(n), tokens.text[rare]]))),
                     np.concatenate([mix(row), tokens.words[rare]]).view(np.int64),
+                    np.concatenate([np.zeros(n, np.int64), before[rare]]),
                     np.concatenate([np.zeros(n, np.int64), none + 1]),
                     np.concatenate([per_text[0], none]),
                     np.concatenate([per_text[1].astype(np.int64), none]),
@@ -217,33 +292,48 @@ def _arrays(rows: DataFrame) -> list[np.ndarray]:
     return [c[order] for c in columns]
 
 
-def _fit(training: DataFrame, counts: DataFrame) -> tuple[Model, int]:
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent, n, _ = _arrays(counts.where(F.col("n") * FREQUENT >= total).select("word", "n", "ending"))
-    words = frequent[n * UNITS >= total]
-    # Rarer words by ending: their tokens and distinct words.
-    rest = counts.where(F.col("n") * UNITS < total).groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("v"))
-    endings, ending_n, ending_v = _arrays(rest.where(F.col("n") * UNITS >= total))
+def _units(training: DataFrame) -> tuple[Units, np.ndarray, np.ndarray]:
+    """The units, the class of each, and how often each class follows each."""
+    counted = training.mapInArrow(_count_words, "word bigint, ending bigint, n bigint")
+    counts = counted.groupBy("word").agg(F.max("ending").alias("ending"), F.sum("n").alias("n")).checkpoint()
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    words, _ = _arrays(counts.where(F.col("n") * UNITS >= total).select("word", "n"))
+    # Rarer words by ending.
+    rest = counts.where(F.col("n") * UNITS < total).groupBy("ending").agg(F.sum("n").alias("n"))
+    endings, _ = _arrays(rest.where(F.col("n") * UNITS >= total))
     units = Units(words, endings.view(np.int64))
     size = len(words) + len(endings) + 1
     pairs = np.zeros((size, size))
-    counted = training.select("text").mapInArrow(_count_pairs(units), "pair bigint, n bigint")
+    counted = training.mapInArrow(_count_pairs(units), "pair bigint, n bigint")
     for pair, times in zip(*_arrays(counted.groupBy("pair").agg(F.sum("n"))), strict=True):
         pairs[divmod(int(pair), size)] = times
     group = exchange_clusters(pairs)
     member = np.eye(CLASSES)[group]
-    between = member.T @ pairs @ member
-    share = (between.sum(axis=0) + 1) / (between.sum() + CLASSES)
-    transition = (between + 10 * share) / (between.sum(axis=1, keepdims=True) + 10)
-    used = pairs.sum(axis=0) + 1
-    emission = np.log10(used / (used @ member)[group])
-    single = n[n * UNITS >= total]
-    left = [total - single.sum() - ending_n.sum(), distinct - len(words) - ending_v.sum()]
-    emission[len(words) :] -= np.log10(np.append(ending_n + ending_v, sum(left)) + 1.0)
+    return units, group, member.T @ pairs @ member
+
+
+def _fit(training: DataFrame) -> tuple[Model, int, DataFrame]:
+    """The model, the number of training tokens, and ``word``, ``n`` and ``class`` of every rarer word."""
+    units, group, between = _units(training)
+    contexts = training.mapInArrow(_count_contexts(units, group), "key bigint, word bigint, before bigint, n bigint")
+    # One shuffle by word serves both steps; the tasks above have already added up what they could.
+    contexts = contexts.repartition("word").groupBy("word", "before").agg(F.sum("n").alias("n"))
+    vocabulary = contexts.groupBy("word").agg(F.collect_list(F.struct("before", "n")).alias("contexts")).checkpoint()
+    for _ in range(SWEEPS):
+        last, sums = between, np.zeros((CLASSES + 2) * CLASSES)
+        cells, n = _arrays(vocabulary.mapInArrow(_sum_classes(last), "cell bigint, n bigint").groupBy("cell").agg(F.sum("n")))
+        sums[cells.view(np.int64)] = n
+        between, (words, once) = np.split(sums.reshape(-1, CLASSES), [CLASSES])
+    classed = vocabulary.mapInArrow(_assign(last), "word bigint, n bigint, class bigint").checkpoint()
+    total = int(between.sum())
+    is_frequent = F.col("n") * FREQUENT >= total
+    frequent, n, own = _arrays(classed.where(is_frequent))
     if not len(frequent):
-        frequent, n = np.zeros(1, np.uint64), np.zeros(1)  # no word has this hash
-    model = Model(units, group, np.log10(transition), emission, frequent, np.log10(n + 1.0), np.log10(total + distinct + 1.0))
-    return model, total
+        frequent, n, own = np.zeros(1, np.uint64), np.zeros(1), np.zeros(1, np.int64)  # no word has this hash
+    unseen = int(np.argmax(once))
+    base = np.log10(total + words.sum() + 1.0)
+    model = Model(units, group, log_chances(between, words, unseen), unseen, frequent, np.log10(n + 1.0), own, base)
+    return model, total, classed.where(~is_frequent)
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -257,26 +347,25 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     rows every token is unknown. Rows that repeat are scored each.
     """
     spark = docs.sparkSession
-    learned = docs.where(F.coalesce(training, F.lit(False))).select(F.col("text").cast("string"))
-    counted = learned.mapInArrow(_count_words, "word bigint, ending bigint, n bigint")
-    counts = counted.groupBy("word").agg(F.max("ending").alias("ending"), F.sum("n").alias("n")).checkpoint()
-    model, total = _fit(learned, counts)
+    model, total, rare = _fit(docs.where(F.coalesce(training, F.lit(False))).select(F.col("text").cast("string")))
     shared = spark.sparkContext.broadcast(model)
     row = F.monotonically_increasing_id().alias("row")
     parts = docs.select(row, F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
         lambda batches: _score_slices(shared.value)(batches),
-        "row bigint, doc_id bigint, word bigint, rare bigint, n_tokens bigint, n_known bigint, log_counts double, log_model double",
+        "row bigint, doc_id bigint, word bigint, before bigint, rare bigint, n_tokens bigint, n_known bigint, log_counts double, log_model double",
     )
-    rare_counts = counts.where(F.col("n") * FREQUENT < total).select("word", "n")
+    cells = [(g, c, float(model.chances[g, c])) for g in range(CLASSES) for c in range(CLASSES)]
+    chances = F.broadcast(spark.createDataFrame(cells, "before bigint, class bigint, chance double"))
+    found = parts.join(rare, "word", "left").withColumn("class", F.coalesce("class", F.lit(model.unseen)))
     log_rare = F.col("rare") * F.log10(F.coalesce("n", F.lit(0)) + 1)
     return (
-        parts.join(rare_counts, "word", "left")
+        found.join(chances, ["before", "class"])
         .groupBy("row", "doc_id")
         .agg(
             F.sum("n_tokens").alias("n_tokens"),
             F.sum(F.col("n_known") + F.when(F.col("n").isNotNull(), F.col("rare")).otherwise(0)).alias("n_known"),
-            (F.sum(F.col("log_counts") + log_rare) - F.sum("n_tokens") * model.base).alias("base_score"),
-            F.sum(F.col("log_model") + log_rare).alias("score"),
+            (F.sum(F.col("log_counts") + log_rare) - F.sum("n_tokens") * float(model.base)).alias("base_score"),
+            F.sum(F.col("log_model") + log_rare + F.col("rare") * F.col("chance")).alias("score"),
         )
         .drop("row")
         .withColumn("train_tokens", F.lit(total).cast("bigint"))

@@ -4,8 +4,8 @@ The plan is made from a histogram: how many pieces have each length. Best-fit
 places whole runs of equal pieces at once, so planning costs the same for a
 thousand documents as for a billion, and the plan's size depends on the capacity
 alone. Pieces then take the planned places by their rank among pieces of equal
-length. Ranks are counted within hashed buckets, which splits common lengths over
-many tasks.
+length. All pieces are numbered in order of length, by ranges that many tasks share
+however common a length is; the histogram tells at which number each length begins.
 """
 
 from __future__ import annotations
@@ -22,12 +22,13 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import tiktoken
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunestar.operators.ids import dense_ids
+
 CAPACITY = 1024
 END_ID = 2
-BUCKETS = 256
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
@@ -174,11 +175,14 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> Plan:
     return Plan(*columns)
 
 
-def _place(plan: Plan) -> Callable:
+def _place(plan: Plan, begins: np.ndarray) -> Callable:
+    """Places for pieces that are numbered in order of length; ``begins`` has each length's first number."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sequence, offset = plan.place(batch.length.to_numpy(), batch["rank"].to_numpy())
-            yield batch.drop(columns="rank").assign(sequence_id=sequence, offset=offset)
+            length = batch.length.to_numpy()
+            sequence, offset = plan.place(length, batch.number.to_numpy() - begins[length])
+            yield batch.drop(columns="number").assign(sequence_id=sequence, offset=offset)
 
     return run
 
@@ -203,16 +207,8 @@ def pack_documents(
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     pieces = texts.mapInPandas(_tokenize(ranks, added, capacity, end_id), schema).checkpoint()
-    plan = plan_sequences({r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}, capacity)
-    bucketed = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(BUCKETS)))
-    before = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = bucketed.groupBy("length", "bucket").agg(F.count("*").alias("n"))
-    # At most capacity * BUCKETS rows, whatever the number of documents.
-    offsets = F.broadcast(sizes.select("length", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")))
-    within = Window.partitionBy("length", "bucket").orderBy("doc_id", "piece", "ids_crc32")
-    ranked = (
-        bucketed.withColumn("rank", F.row_number().over(within).cast("bigint") - 1)
-        .join(offsets, ["length", "bucket"])
-        .select("doc_id", "piece", "start", "length", "ids_crc32", (F.col("rank") + F.col("before")).alias("rank"))
-    )
-    return ranked.mapInPandas(_place(plan), f"{schema}, sequence_id bigint, offset bigint")
+    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    begins = np.cumsum([0, *(counts.get(length, 0) for length in range(capacity))])
+    numbered = dense_ids(pieces, ["length", "doc_id", "piece", "ids_crc32"], "number")
+    placed = numbered.select("doc_id", "piece", "start", "length", "ids_crc32", "number")
+    return placed.mapInPandas(_place(plan_sequences(counts, capacity), begins), f"{schema}, sequence_id bigint, offset bigint")
