@@ -17,6 +17,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Rows go to Python workers in batches of bounded size, whatever the length of their texts.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # A JSON object that repeats a key is still an object; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
