@@ -32,7 +32,7 @@ FREQUENT = 1_000_000
 CLASSES = 32
 SWEEPS = 6
 END = np.uint64(1)
-_BUFFERED = 2_000_000
+_BUFFERED = 500_000
 
 
 class Tokens(NamedTuple):
@@ -58,7 +58,7 @@ def _tokens(texts: Texts) -> Tokens:
 
 
 def _summed(parts: Iterator[list[np.ndarray]], names: list[str]) -> Iterator[pa.RecordBatch]:
-    """Count equal rows of the arrays (first one decides), a few million at a time."""
+    """Count equal rows of the arrays (first one decides), half a million or so at a time."""
 
     def flush(held: list[list[np.ndarray]]) -> pa.RecordBatch:
         columns = [np.concatenate(c) for c in zip(*held, strict=True)]
