@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tunestar.operators import graph, models, sketches, users
@@ -84,6 +85,15 @@ def test_churn_model_beats_chance_on_held_out_users(spark, data_root):
     assert auc > 0.6
 
 
+def test_churn_model_scores_after_a_metric_was_observed(spark):
+    rows = [(str(i), i % 2 == 0, *[i % 5] * 9, 10.0 * i, i % 3 == 0, "F") for i in range(20)]
+    names = [name for _, name in users.FEATURE_PAGES]
+    features = spark.createDataFrame(rows, ["user_id", "churned", *names, "sessions", "active_days", "seconds", "paid", "gender"])
+    seen = Observation()
+    assert features.observe(seen, F.count("*").alias("n")).count() == 20 and seen.get["n"] == 20
+    assert all(0 <= r["churn_probability"] <= 1 for r in models.churn_prediction(features).collect())
+
+
 def test_recommendations_skip_played_songs(spark, small_dir):
     from tunestar import jobs
 
