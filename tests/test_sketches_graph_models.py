@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tunestar.operators import graph, models, sketches, users
+from tunestar.operators import graph, models, sketches, songs, users
 from tunestar.schemas import LISTEN_EVENTS
 from tunestar.sources import tables
 
@@ -103,3 +103,17 @@ def test_recommendations_skip_played_songs(spark, small_dir):
     assert recs.join(played, ["user_id", "song_id"]).count() == 0
     per_user = recs.groupBy("user_id").count().collect()
     assert per_user and all(r["count"] <= 10 for r in per_user)
+
+
+def test_similar_songs_shuffle_pairs_as_numbers(spark, capsys):
+    heard = {"1": "abcdefg", "2": "abcdef", "3": "abg", "4": "b"}
+    found = songs.song_cooccurrence_similar(_plays(spark, [(u, a) for u, played in heard.items() for a in played]))
+    got = {(r["artist"], r["rank"]): (r["other_artist"], r["sessions"]) for r in found.collect()}
+    for a in "abcdefg":
+        shared = {b: sum(a in s and b in s for s in heard.values()) for b in "abcdefg" if b != a}
+        best = sorted(((b, n) for b, n in shared.items() if n), key=lambda x: (-x[1], x[0]))[:5]
+        assert [got[a, i + 1] for i in range(len(best))] == best
+    capsys.readouterr()
+    found.explain()
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning(" in line]
+    assert exchanges and not any("other_song" in line for line in exchanges)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tunestar.functions.calendar import week_start
 from tunestar.operators.events import event_date, is_play, plays, session_key, unique_rows
+from tunestar.operators.ids import dense_ids
 
 
 def _named_plays(raw: DataFrame) -> DataFrame:
@@ -101,27 +102,31 @@ def song_feedback(raw: DataFrame) -> DataFrame:
     return out.withColumn("like_ratio", F.when(votes > 0, F.col("thumbs_up") / votes))
 
 
+# Groups that the partners of one song are dealt into, so that no task has all of a popular song's.
+PARTNER_GROUPS = 8
+
+
 def song_cooccurrence_similar(raw: DataFrame, k: int = 5) -> DataFrame:
     """For each song, the ``k`` songs played in the most of the same sessions.
 
-    Pairs are formed only inside a session (a bounded group); adaptive
-    execution splits any oversized session partition of the self join.
+    Songs are numbered in the order of their names, so pairs are two numbers and ties
+    are settled without the names. Pairs are formed only inside a session and shuffled
+    once, by song and group of partners: each group is counted and ranked where it is,
+    and only the first ``k`` of each group meet.
     """
     p = plays(raw, distinct=False).filter(F.col("song").isNotNull() & F.col("artist").isNotNull())
-    in_session = p.select(*session_key(), "song", "artist").distinct()
-    a = in_session.select(*session_key(), "song", "artist")
-    b = in_session.select(*session_key(), F.col("song").alias("other_song"), F.col("artist").alias("other_artist"))
-    pairs = a.join(b, session_key()).filter(
-        (F.col("song") != F.col("other_song")) | (F.col("artist") != F.col("other_artist"))
-    )
-    counts = pairs.groupBy("song", "artist", "other_song", "other_artist").agg(
-        F.count(F.lit(1)).alias("sessions")
-    )
-    w = Window.partitionBy("song", "artist").orderBy(
-        F.col("sessions").desc(), F.col("other_song"), F.col("other_artist")
+    songs = dense_ids(p.select("song", "artist").distinct(), ["song", "artist"], "id").checkpoint()
+    in_session = p.join(songs, ["song", "artist"]).select(*session_key(), "id").distinct().checkpoint()
+    pairs = in_session.join(in_session.withColumnRenamed("id", "other"), session_key()).filter("id != other")
+    dealt = pairs.select("id", "other", (F.col("other") % PARTNER_GROUPS).alias("part")).repartition("id", "part")
+    counts = dealt.groupBy("id", "part", "other").agg(F.count("*").alias("sessions"))
+    order = (F.col("sessions").desc(), F.col("other"))
+    first = counts.withColumn("rank", F.row_number().over(Window.partitionBy("id", "part").orderBy(*order)))
+    ranked = _rank_within(first.filter(F.col("rank") <= k).drop("rank", "part"), "id", order, k)
+    others = songs.toDF("other", "other_song", "other_artist")
+    return ranked.join(songs, "id").join(others, "other").select(
+        "song", "artist", F.col("rank").cast("int"), "other_song", "other_artist", "sessions"
     )
-    ranked = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return ranked.select("song", "artist", F.col("rank").cast("int"), "other_song", "other_artist", "sessions")
 
 
 def artist_plays_by_state_share(raw: DataFrame) -> DataFrame:
