@@ -43,6 +43,14 @@ def test_similar_listeners_finds_every_close_pair(spark):
             assert abs(out[(a, b)] - j) < 1e-9 and j >= 0.4
 
 
+def test_listeners_who_share_few_artists_are_not_compared(spark):
+    """Twenty users share their rarest artist and little else; two of them are alike."""
+    sets = {str(100 + u): {"rare"} | {f"a{u}-{i}" for i in range(14)} for u in range(20)}
+    sets["101"] = (sets["100"] - {"a0-0"}) | {"b"}
+    made = sketches.artist_sets(_plays(spark, [(u, a) for u, s in sets.items() for a in sorted(s)]), 10)
+    assert [tuple(r) for r in sketches.close_listeners(made, 0.6).collect()] == [("100", "101")]
+
+
 def test_pagerank_matches_power_iteration(spark):
     edges = [("a", "b", 2.0), ("b", "c", 1.0), ("c", "a", 1.0), ("a", "c", 1.0), ("d", "a", 1.0), ("c", "e", 3.0)]
     df = spark.createDataFrame(edges, "src string, dst string, weight double")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tunestar.operators.activity import session_summary
 from tunestar.operators.events import event_date, has_user, is_play
+from tunestar.operators.ids import dense_ids
 
 
 def approx_distinct_listeners_per_song(raw: DataFrame, log_size: int = 14) -> DataFrame:
@@ -80,33 +81,55 @@ def approx_heavy_hitter_songs(raw: DataFrame, share: float = 0.001) -> DataFrame
     return out.select("song", "artist", "plays_estimate", (F.col("plays_estimate") / F.col("_n")).alias("share"))
 
 
+# Longs in the signature of a set, with a bit for the parity of each of its parts.
+SIGNATURE = 16
+
+
+def artist_sets(played: DataFrame, min_artists: int) -> DataFrame:
+    """``user``, their ``artists`` as numbers from the least to the most widely played, and a signature."""
+    user_artists = played.select(F.col("userId").alias("user"), "artist").distinct().checkpoint()
+    spread = user_artists.groupBy("artist").agg(F.count(F.lit(1)).alias("users"))
+    numbers = dense_ids(spread, ["users", "artist"], "number").select("artist", F.col("number").cast("int"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("number") % 64)
+    part = F.floor(F.col("number") / 64) % SIGNATURE
+    sets = user_artists.join(numbers, "artist").groupBy("user").agg(
+        F.array_sort(F.collect_list("number")).alias("artists"),
+        *[F.bit_xor(F.when(part == i, bit).otherwise(F.lit(0).cast("bigint"))).alias(f"bits_{i}") for i in range(SIGNATURE)],
+    )
+    return sets.filter(F.size("artists") >= min_artists).checkpoint()
+
+
+def close_listeners(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of users that may be as similar as ``threshold``, among them all that are.
+
+    What two users share begins with one artist, and from there on both must have as
+    many left as sets that similar share. Each artist that only one of them has changes
+    one bit of a signature, so signatures that differ in more bits are of other sets.
+    """
+    # A hair less than the threshold, so that rounding never loses a pair.
+    least = threshold - 1e-9
+    size = F.size("artists")
+    prefix = F.slice("artists", F.lit(1), (size - F.ceil(size * least) + 1).cast("int"))
+    heads = sets.select("*", size.alias("size"), F.posexplode(prefix).alias("place", "artist"))
+    heads = heads.withColumn("left", F.col("size") - F.col("place")).drop("artists", "place")
+    one, two = (heads.withColumnsRenamed({c: f"{c}_{s}" for c in heads.columns if c != "artist"}) for s in "ab")
+    both = F.col("size_a") + F.col("size_b")
+    enough = F.least("left_a", "left_b") >= both * (least / (1 + least))
+    changed = sum(F.bit_count(F.col(f"bits_{i}_a").bitwiseXOR(F.col(f"bits_{i}_b"))) for i in range(SIGNATURE))
+    alike = changed <= both * ((1 - least) / (1 + least))
+    return one.join(two, "artist").filter((F.col("user_a") < F.col("user_b")) & enough & alike).select("user_a", "user_b").distinct()
+
+
 def similar_listeners(raw: DataFrame, min_artists: int = 10, threshold: float = 0.6) -> DataFrame:
     """Every pair of users whose played-artist sets have Jaccard index >= ``threshold``.
 
-    Each user's artists are sorted from the least to the most widely played. Of two
-    sets that similar, the first n - ceil(threshold * n) + 1 artists of each (n its
-    size) have one in common, so joining on those finds all pairs, and popular artists
-    rarely take part in the join. Sizes must fit the threshold too. Similarities are exact.
+    Only pairs that may be that similar get their sets; similarities are exact.
     """
-    played = raw.filter(is_play() & has_user() & F.col("artist").isNotNull())
-    user_artists = played.select(F.col("userId").alias("user"), "artist").distinct()
-    spread = user_artists.groupBy("artist").agg(F.count(F.lit(1)).alias("users"))
-    ranked = F.array_sort(F.collect_list(F.struct("users", "artist")))["artist"]
-    sets = user_artists.join(spread, "artist").groupBy("user").agg(ranked.alias("artists"))
-    sets = sets.filter(F.size("artists") >= min_artists)
-    size = F.size("artists")
-    # A hair less than the threshold, so that rounding never shortens a prefix.
-    prefix = F.slice("artists", F.lit(1), (size - F.ceil(size * (threshold - 1e-9)) + 1).cast("int"))
-    heads = sets.select("user", size.alias("size"), F.explode(prefix).alias("artist"))
-    left, right = heads.toDF("user_a", "size_a", "artist"), heads.toDF("user_b", "size_b", "artist")
-    fits = F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * (threshold - 1e-9)
-    candidates = left.join(right, "artist").filter((F.col("user_a") < F.col("user_b")) & fits)
-    candidates = candidates.select("user_a", "user_b").distinct()
-    a = sets.select(F.col("user").alias("user_a"), F.col("artists").alias("set_a"))
-    b = sets.select(F.col("user").alias("user_b"), F.col("artists").alias("set_b"))
-    scored = candidates.join(a, "user_a").join(b, "user_b").select(
-        "user_a", "user_b",
-        (F.size(F.array_intersect("set_a", "set_b")) / F.size(F.array_union("set_a", "set_b"))).alias("similarity"),
+    sets = artist_sets(raw.filter(is_play() & has_user() & F.col("artist").isNotNull()), min_artists)
+    a, b = (sets.select(F.col("user").alias(f"user_{s}"), F.col("artists").alias(f"set_{s}")) for s in "ab")
+    common = F.size(F.array_intersect("set_a", "set_b"))
+    scored = close_listeners(sets, threshold).join(a, "user_a").join(b, "user_b").select(
+        "user_a", "user_b", (common / (F.size("set_a") + F.size("set_b") - common)).alias("similarity")
     )
     return scored.filter(F.col("similarity") >= threshold)
 
