@@ -1,8 +1,10 @@
 """Flat plays, described tables and shared accounts on small hand-written feeds."""
 
+import random
+
 from tests.fixtures import _event, events_df, songs_df
 from tunestar.operators import accounts, marts, staging, star
-from tunestar.operators.fuzzy import fuzzy_catalog_match
+from tunestar.operators.fuzzy import close_texts, fuzzy_catalog_match
 from tunestar.plans import describe, refresh
 from tunestar.schemas import TABLES
 from tunestar.warehouse import Warehouse
@@ -59,6 +61,31 @@ def test_songs_are_found_despite_typos(spark):
     assert found == {played[0]: "SO1", played[1]: "SO1", played[2]: "SO1", played[4]: "SO3"}
 
 
+def _edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[j - 1] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_close_texts_equal_brute_force(spark):
+    # Titles made up for the test, of few words that most of them share, each with up to nine typos.
+    draw = random.Random(3)
+    known = [" ".join(draw.choices(["love", "night", "a", "(radio edit)", "river"], k=1 + i % 8)) for i in range(60)]
+    played = []
+    for i, text in enumerate(known):
+        for _ in range(i % 10):
+            at = draw.randrange(len(text) + 1)
+            text = text[:at] + draw.choice(["", "x", "e"]) + text[at + draw.randrange(2) :]
+        played.append(text or "x")
+    tables = [spark.createDataFrame([(t,) for t in sorted(set(texts))], "text string") for texts in (played, known)]
+    found = {(r["text"], r["other"]): round(r["similarity"], 9) for r in close_texts(*tables, 0.85).collect()}
+    exact = {(a, b): round(1 - _edit_distance(a, b) / max(len(a), len(b)), 9) for a in played for b in known}
+    assert found == {pair: similarity for pair, similarity in exact.items() if similarity >= 0.85}
+
+
 def test_median_lengths_of_sessions(spark):
     # Sessions made up for the test: seconds and plays of each. Zero plays are common.
     sessions = {"free": [(0, 1), (10, 2), (30, 2), (100, 5)], "paid": [(5, 1), (5, 1), (7, 3)]}
