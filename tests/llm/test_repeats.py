@@ -90,6 +90,21 @@ def test_copies_among_pages_of_one_template(spark):
     assert classes == [*range(300), *range(300)]
 
 
+def test_copies_among_texts_of_common_passages(spark):
+    # Each text takes one of two passages in 20 places, so many texts hold each run. Its copy differs in one place.
+    passages, draw = [[sentence(1000 + 2 * i + k, 10) for k in range(2)] for i in range(20)], random.Random(11)
+    choices = []
+    while len(choices) < 300:
+        own = [draw.randrange(2) for _ in range(20)]
+        if all(sum(c != d for c, d in zip(own, other, strict=True)) > 3 for other in choices):
+            choices.append(own)
+    choices += [[c ^ (place == i % 20) for place, c in enumerate(own)] for i, own in enumerate(choices)]
+    texts = [" ".join(passages[place][c] for place, c in enumerate(own)) for own in choices]
+    classes = [r["class_id"] for r in sorted(near_duplicates(documents(spark, texts)).collect())]
+    assert _similarity(texts[0], texts[1]) < 0.8 < _similarity(texts[0], texts[300])
+    assert classes == [*range(300), *range(300)]
+
+
 def _one_word_apart(a, b):
     if abs(len(a) - len(b)) > 1:
         return False

@@ -13,7 +13,8 @@ centres: the text that shares the most sketches with others, which is the origin
 among edited copies, and the first and last text by id. Where that leaves texts of one
 bucket in different classes, as among pages of one template, they are compared again
 wherever they share one of their rarest runs. Two texts as similar as required always
-share one of these. Work so grows with a bucket's size and not with its square.
+share one of these. A run of many texts first pairs them with two of its texts only, and
+those that are still in different classes are then all compared, so no link is lost.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunestar.llm.components import connected_components
@@ -34,6 +35,7 @@ SIMILARITY = 0.8
 SKETCHES = 12
 ALL_PAIRS = 8
 PAIRS_AT_ONCE = 200
+BLOCK = 500
 SLOT_BITS = 16
 _LAST = np.uint64(2**64 - 1)
 
@@ -155,26 +157,30 @@ def _slot(runs: np.ndarray) -> np.ndarray:
     return (runs >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def rarest_runs(runs: np.ndarray, begins: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def rarest_runs(runs: np.ndarray, begins: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The runs of each text that a text with the required similarity can't all lack, and their text.
 
     Any order of runs is right if it is the same for all texts; ``counts`` puts common ones last.
+    The third array tells how many runs a text has from each of these on.
     """
     sizes = np.diff(begins)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     order = np.lexsort((runs, counts[_slot(runs)], owner))
     lacking = sizes - np.ceil(sizes * SIMILARITY - 1e-9).astype(np.int64) + 1
-    first = np.arange(len(runs)) - begins[:-1][owner] < lacking[owner]
-    return runs[order][first], owner[first]
+    place = np.arange(len(runs)) - begins[:-1][owner]
+    first = place < lacking[owner]
+    return runs[order][first], owner[first], (sizes[owner] - place)[first]
 
 
 def _rare_slices(counts: np.ndarray) -> Callable:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in text_slices(batch):
-                runs, owner = rarest_runs(*labelled_runs(texts), counts)
-                ids = [rows.column(c).take(pa.array(owner)) for c in ("doc_id", "class_id")]
-                yield pa.RecordBatch.from_arrays([*ids, pa.array(runs.view(np.int64))], ["doc_id", "class_id", "run"])
+                labelled, begins = labelled_runs(texts)
+                runs, owner, left = rarest_runs(labelled, begins, counts)
+                columns = [rows.column(c).take(pa.array(owner)) for c in ("doc_id", "class_id")]
+                columns += [pa.array(runs.view(np.int64)), pa.array(left), pa.array(np.diff(begins)[owner])]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "class_id", "run", "left", "runs"])
 
     return emit
 
@@ -213,13 +219,21 @@ def _classified(docs: DataFrame, classes: DataFrame) -> DataFrame:
     return found.withColumn("class_id", F.coalesce("component", "doc_id")).drop("component")
 
 
-def _remaining_candidates(large: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs of different classes in one large bucket that share one of their rarest runs.
+def _may_link(a: str, b: str) -> Column:
+    """Whether two texts of different classes can be similar if a shared run is their rarest common one.
+
+    They then have in common at most what both hold from that run on.
+    """
+    common = F.least(f"{a}.left", f"{b}.left") * (1 + SIMILARITY)
+    enough = common >= (F.col(f"{a}.runs") + F.col(f"{b}.runs")) * SIMILARITY - 1e-6
+    return (F.col(f"{a}.class_id") != F.col(f"{b}.class_id")) & enough
+
+
+def _rare_members(large: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rarest runs of texts whose large bucket holds several classes, where the run does too.
 
     Of n runs, a text with the required similarity to another may lack a known number;
     one more than that, taken by rarity, must hold a run of the other's (prefix filter).
-    A run of up to ALL_PAIRS texts gives all their pairs, a more common one pairs with
-    the texts that stand first and last by hash.
     """
     members = _classified(large, classes)
     mixed = members.groupBy("sketch").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
@@ -228,17 +242,48 @@ def _remaining_candidates(large: DataFrame, classes: DataFrame, texts: DataFrame
     slots = opened.mapInArrow(_count_slots, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(1 << SLOT_BITS, np.int64)
     counts[slots["slot"]] = slots["n"]
-    rare = opened.mapInArrow(_rare_slices(counts), "doc_id bigint, class_id bigint, run bigint")
+    rare = opened.mapInArrow(_rare_slices(counts), "doc_id bigint, class_id bigint, run bigint, left bigint, runs bigint")
+    rare = rare.select("run", F.struct(F.xxhash64("doc_id").alias("hash"), "doc_id", "class_id", "left", "runs").alias("own")).checkpoint()
+    return _in_mixed_runs(rare)
+
+
+def _in_mixed_runs(rare: DataFrame) -> DataFrame:
+    """``rare`` (run, own) of runs that several classes hold, with the run's ``texts`` and two of them."""
+    ends = (F.min("own").alias("a"), F.max("own").alias("b"))
+    spread = (F.min("own.class_id").alias("low"), F.max("own.class_id").alias("high"))
+    shared = rare.groupBy("run").agg(F.count("*").alias("texts"), *ends, *spread).where("low < high").drop("low", "high").checkpoint()
+    return rare.join(broadcast_if_small(shared), "run").checkpoint()
+
+
+def _linkable(met: DataFrame) -> DataFrame:
+    return _ordered(met.where(_may_link("own", "partner")).select("own.doc_id", F.col("partner.doc_id").alias("other")))
 
-    text = F.struct(F.xxhash64("doc_id").alias("hash"), "doc_id", "class_id")
-    mixed = (F.count("*").alias("texts"), F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.min(text).alias("a"), F.max(text).alias("b"))
-    shared = rare.groupBy("run").agg(*mixed).where("low < high").drop("low", "high").checkpoint()
-    members = rare.join(broadcast_if_small(shared), "run").checkpoint()
-    few = members.where(F.col("texts") <= ALL_PAIRS).groupBy("run").agg(F.collect_list(text).alias("partners"))
-    small = few.select(F.explode("partners").alias("own"), "partners").select("own.doc_id", "own.class_id", F.explode("partners").alias("partner"))
-    large = members.where(F.col("texts") > ALL_PAIRS).select("doc_id", "class_id", F.explode(F.array("a", "b")).alias("partner"))
-    met = small.union(large)
-    return _ordered(met.where("class_id != partner.class_id").select("doc_id", F.col("partner.doc_id").alias("other")))
+
+def _remaining_candidates(members: DataFrame) -> DataFrame:
+    """Pairs of different classes that share one of their rarest runs.
+
+    A run of up to ALL_PAIRS texts gives all their pairs, a more common one pairs with
+    the texts that stand first and last by hash.
+    """
+    few = members.where(F.col("texts") <= ALL_PAIRS).groupBy("run").agg(F.collect_list("own").alias("partners"))
+    small = few.select(F.explode("partners").alias("own"), "partners").select("own", F.explode("partners").alias("partner"))
+    large = members.where(F.col("texts") > ALL_PAIRS).select("own", F.explode(F.array("a", "b")).alias("partner"))
+    return _linkable(small.union(large))
+
+
+def _last_candidates(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """All pairs that share a common run and are in different classes even now.
+
+    The texts of a run are dealt into blocks, and each pair of blocks is met on its own.
+    """
+    common = members.where(F.col("texts") > ALL_PAIRS).select("run", "own", F.col("own.doc_id").alias("doc_id"))
+    own = F.col("own").withField("class_id", F.col("class_id"))
+    open_runs = _in_mixed_runs(_classified(common, classes).select("run", own.alias("own")))
+    blocks = F.ceil(F.col("texts") / BLOCK).cast("int")
+    dealt = open_runs.select("run", "own", F.pmod("own.hash", blocks).cast("int").alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other_block"))
+    partners = dealt.select("run", F.col("own").alias("partner"), F.col("other_block").alias("block"), F.col("block").alias("other_block"))
+    met = dealt.join(partners, ["run", "block", "other_block"]).where("own.doc_id > partner.doc_id")
+    return _linkable(met)
 
 
 def _with_text(pairs: DataFrame, texts: DataFrame, column: str, name: str) -> DataFrame:
@@ -279,8 +324,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = hashed.join(first, ["doc_id", "hash_a", "hash_b"]).select("doc_id", "text").dropDuplicates(["doc_id"]).checkpoint()
     links = _links(_candidates(small, large).checkpoint(), texts)
     if not large.isEmpty():
-        more = _remaining_candidates(large, connected_components(links), texts).checkpoint()
-        links = links.union(_links(more, texts))
+        members = _rare_members(large, connected_components(links), texts)
+        links = links.union(_links(_remaining_candidates(members).checkpoint(), texts))
+        last = _last_candidates(members, connected_components(links)).checkpoint()
+        if not last.isEmpty():
+            links = links.union(_links(last, texts))
     classes = connected_components(links).toDF("first", "component")
 
     copies = distinct.where("n > 1").select("hash_a", "hash_b", F.col("doc_id").alias("copy_of"))
