@@ -53,3 +53,15 @@ def test_hour_bands(spark):
     df = spark.range(24).select(hour_band(F.col("id").cast("int")).alias("b"))
     counts = {r["b"]: r["count"] for r in df.groupBy("b").count().collect()}
     assert counts == {"2-8": 7, "9-12": 4, "13-18": 6, "19-22": 4, "23-24, 0-2": 3}
+
+
+def test_checked_integer_reads_all_forms(spark):
+    values = ["39", "007", "-5", "", " ", None, "10.0", "1.527558e+9", " 8 ", "2147483647", "000000000012"]
+    got = _one(spark, values, lambda c: numeric.checked_integer(c, "int", "v"))
+    assert got == [39, 7, -5, None, None, None, 10, 1527558000, 8, 2147483647, 12]
+
+
+@pytest.mark.parametrize("value", ["abc", "1.5", "2147483648", "--1"])
+def test_checked_integer_refuses_others(spark, value):
+    with pytest.raises(Exception, match="bad numeric value in column v"):
+        _one(spark, [value], lambda c: numeric.checked_integer(c, "int", "v"))

@@ -21,6 +21,9 @@ _RANGES = {
     "timestamp": (-62_135_596_800_000, 253_402_300_799_999),
 }
 
+# Texts that every integer type can hold, which need no decimal.
+_PLAIN = r"\A-?[0-9]{1,9}\z"
+
 _NUMBER = r"\A[ \t\r\n]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\r\n]*\z"
 
 
@@ -57,6 +60,16 @@ def integer_value(c: Column, kind: str) -> Column:
     return F.when(d == F.floor(d), d).try_cast(kind)
 
 
+def checked_integer(c: Column, kind: str, name: str) -> Column:
+    """The whole number of a value, failing the running job where a non-blank value has none.
+
+    Plain digits, by far the most common form, are read as they stand.
+    """
+    failure = F.raise_error(F.lit(_bad_value(name)))
+    other = F.coalesce(integer_value(c, kind), F.when(_as_text(c).isNotNull(), failure).cast(kind))
+    return F.when(c.rlike(_PLAIN), c.try_cast(kind)).otherwise(other)
+
+
 def double_problem(c: Column) -> Column:
     """True where a non-blank value is not a number that a double can hold."""
     text = _as_text(c)
@@ -80,6 +93,10 @@ def decimal_value(c: Column, precision: int = 18) -> Column:
     return F.round(_decimal(_as_text(c)), 0).cast(f"decimal({precision},0)")
 
 
+def _bad_value(name: str) -> str:
+    return f"bad numeric value in column {name}"
+
+
 def checked(value: Column, problem: Column, name: str) -> Column:
     """``value``, failing the running job on a row where ``problem`` holds.
 
@@ -87,4 +104,4 @@ def checked(value: Column, problem: Column, name: str) -> Column:
     nothing is written; this guard makes any other use fail loudly instead of
     turning a bad value into NULL.
     """
-    return F.when(problem, F.raise_error(F.lit(f"bad numeric value in column {name}"))).otherwise(value)
+    return F.when(problem, F.raise_error(F.lit(_bad_value(name)))).otherwise(value)

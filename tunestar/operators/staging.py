@@ -39,7 +39,7 @@ def _integer(df: DataFrame, name: str, kind: str) -> Column:
     c = F.col(name)
     if not _is_text(df, name):
         return c.cast(kind)
-    return numeric.checked(numeric.integer_value(c, kind), numeric.integer_problem(c, kind), name)
+    return numeric.checked_integer(c, kind, name)
 
 
 def _integer_problem(df: DataFrame, name: str, kind: str) -> Column | None:
