@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tunestar.functions import numeric
 from tunestar.functions.calendar import hour_band
 from tunestar.functions.text import blank_to_null, clean_text, cut_to_bytes
+from tunestar.session import prepare
 
 
 def _one(spark, values, expr, kind="string"):
@@ -65,3 +66,9 @@ def test_checked_integer_reads_all_forms(spark):
 def test_checked_integer_refuses_others(spark, value):
     with pytest.raises(Exception, match="bad numeric value in column v"):
         _one(spark, [value], lambda c: numeric.checked_integer(c, "int", "v"))
+
+
+def test_a_task_reads_a_bounded_part_of_a_table(spark):
+    settings = prepare(spark.newSession()).conf
+    assert settings.get("spark.sql.files.maxPartitionBytes") == "16m"
+    assert settings.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "32m"
