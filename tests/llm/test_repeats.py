@@ -28,6 +28,14 @@ def test_components(spark):
     assert found == {i: 0 for i in range(51)} | {60: 60, 70: 60}
 
 
+def test_few_links_stay_in_few_partitions(spark):
+    """Each partition leaves files in every shuffle, however few links it holds."""
+    links = spark.range(300).selectExpr("id AS a", "id + 1 AS b").repartition(90)
+    found = connected_components(links)
+    assert found.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert {r["component"] for r in found.collect()} == {0}
+
+
 def test_near_duplicates(spark):
     # Forty edited copies of one text, pairs of others, exact copies, and texts that
     # only share a passage.

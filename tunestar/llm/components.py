@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunestar.llm.joins import compact, few_partitions
 
-def _toward_smallest(edges: DataFrame, both_ways: bool) -> DataFrame:
+
+def _toward_smallest(edges: DataFrame, rows: int, both_ways: bool) -> DataFrame:
     """Relink neighbours to the smallest node near them.
 
     With ``both_ways`` every node links its larger neighbours to the smallest of all
@@ -16,12 +18,12 @@ def _toward_smallest(edges: DataFrame, both_ways: bool) -> DataFrame:
     near = near.toDF("node", "other")
     smallest = near.groupBy("node").agg(F.min("other").alias("smallest"))
     smallest = smallest.select("node", F.least("node", "smallest").alias("smallest"))
-    linked = near.join(smallest, "node")
+    linked = few_partitions(near.join(smallest, "node"), rows)
     if both_ways:
         moved = linked.where("other > node").select("other", "smallest")
     else:
         moved = linked.select("other", "smallest").union(smallest.select("node", "smallest"))
-    return moved.toDF("high", "low").where("high > low").distinct()
+    return few_partitions(moved.toDF("high", "low").where("high > low").distinct(), rows)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -33,12 +35,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     checkpointed.
     """
     a, b = edges.columns
-    edges = edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where("high > low").distinct().checkpoint()
+    edges = compact(edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where("high > low").distinct())
     state = None
     while True:
         new = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first()
         if new == state:
             break
         state = new
-        edges = _toward_smallest(_toward_smallest(edges, both_ways=True), both_ways=False).checkpoint()
-    return edges.union(edges.select("low", "low").distinct()).toDF("node", "component")
+        rows = new[0]
+        edges = _toward_smallest(_toward_smallest(edges, rows, both_ways=True), rows, both_ways=False).checkpoint()
+    return compact(edges.union(edges.select("low", "low").distinct()).toDF("node", "component"))

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunestar.llm.components import connected_components
-from tunestar.llm.joins import broadcast_if_small
+from tunestar.llm.joins import broadcast_if_small, compact
 from tunestar.llm.wordhash import Texts, find_words, mix, text_slices, windows
 
 RUN = 5
@@ -193,8 +193,8 @@ def _ordered(pairs: DataFrame) -> DataFrame:
 def _buckets(sketched: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Members (``doc_id``, ``sketch``) of the small and of the large buckets."""
     buckets = sketched.select("doc_id", F.explode("sketches").alias("sketch"))
-    shared = buckets.groupBy("sketch").agg(F.count("*").alias("size")).where("size > 1").checkpoint()
-    members = buckets.join(broadcast_if_small(shared), "sketch").checkpoint()
+    shared = compact(buckets.groupBy("sketch").agg(F.count("*").alias("size")).where("size > 1"))
+    members = compact(buckets.join(broadcast_if_small(shared), "sketch"))
     return members.where(F.col("size") <= ALL_PAIRS), members.where(F.col("size") > ALL_PAIRS)
 
 
@@ -209,7 +209,7 @@ def _candidates(small: DataFrame, large: DataFrame) -> DataFrame:
         .agg(F.array(-central["id"], F.min("doc_id"), F.max("doc_id")).alias("others"))
     )
     all_pairs = groups.select(F.explode("others").alias("doc_id"), "others").select("doc_id", F.explode("others").alias("other"))
-    with_centres = large.join(broadcast_if_small(centres), "sketch").select("doc_id", F.explode("others").alias("other"))
+    with_centres = large.join(broadcast_if_small(compact(centres)), "sketch").select("doc_id", F.explode("others").alias("other"))
     return _ordered(all_pairs.union(with_centres))
 
 
@@ -237,7 +237,7 @@ def _rare_members(large: DataFrame, classes: DataFrame, texts: DataFrame) -> Dat
     """
     members = _classified(large, classes)
     mixed = members.groupBy("sketch").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
-    open_texts = members.join(mixed.select("sketch"), "sketch", "left_semi").select("doc_id", "class_id").distinct().checkpoint()
+    open_texts = compact(members.join(mixed.select("sketch"), "sketch", "left_semi").select("doc_id", "class_id").distinct())
     opened = texts.join(broadcast_if_small(open_texts), "doc_id").select("doc_id", "class_id", "text")
     slots = opened.mapInArrow(_count_slots, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(1 << SLOT_BITS, np.int64)
@@ -251,8 +251,8 @@ def _in_mixed_runs(rare: DataFrame) -> DataFrame:
     """``rare`` (run, own) of runs that several classes hold, with the run's ``texts`` and two of them."""
     ends = (F.min("own").alias("a"), F.max("own").alias("b"))
     spread = (F.min("own.class_id").alias("low"), F.max("own.class_id").alias("high"))
-    shared = rare.groupBy("run").agg(F.count("*").alias("texts"), *ends, *spread).where("low < high").drop("low", "high").checkpoint()
-    return rare.join(broadcast_if_small(shared), "run").checkpoint()
+    shared = rare.groupBy("run").agg(F.count("*").alias("texts"), *ends, *spread).where("low < high").drop("low", "high")
+    return compact(rare.join(broadcast_if_small(compact(shared)), "run"))
 
 
 def _linkable(met: DataFrame) -> DataFrame:
@@ -286,9 +286,8 @@ def _last_candidates(members: DataFrame, classes: DataFrame) -> DataFrame:
     return _linkable(met)
 
 
-def _with_text(pairs: DataFrame, texts: DataFrame, column: str, name: str) -> DataFrame:
-    """Add the text of one side. The pairs of a text with many are dealt to several tasks."""
-    parts = pairs.groupBy(column).agg(F.ceil(F.count("*") / PAIRS_AT_ONCE).cast("int").alias("parts"))
+def _with_text(pairs: DataFrame, parts: DataFrame, texts: DataFrame, column: str, name: str) -> DataFrame:
+    """Add the text of one side. The pairs of a text are dealt to as many tasks as ``parts`` says."""
     dealt = pairs.join(parts, column).withColumn("part", F.pmod(F.xxhash64("doc_id", "other"), "parts").cast("int")).drop("parts")
     copies = texts.toDF(column, name).join(parts, column).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
     return dealt.join(copies, [column, "part"]).drop("part")
@@ -296,8 +295,11 @@ def _with_text(pairs: DataFrame, texts: DataFrame, column: str, name: str) -> Da
 
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the pairs that are near-duplicates."""
-    both = _with_text(_with_text(pairs, texts, "doc_id", "text"), texts, "other", "other_text")
-    return both.select("doc_id", "other", "text", "other_text").mapInArrow(_verify_slices, "doc_id bigint, other bigint").checkpoint()
+    both = pairs
+    for column, name in (("doc_id", "text"), ("other", "other_text")):
+        parts = pairs.groupBy(column).agg(F.ceil(F.count("*") / PAIRS_AT_ONCE).cast("int").alias("parts"))
+        both = _with_text(both, broadcast_if_small(compact(parts)), texts, column, name)
+    return compact(both.select("doc_id", "other", "text", "other_text").mapInArrow(_verify_slices, "doc_id bigint, other bigint"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -320,18 +322,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     small, large = _buckets(distinct.select("doc_id", "sketches"))
     needed = small.select("doc_id").union(large.select("doc_id")).distinct()
     # Repeated ids with different texts are compared by one of them.
-    first = broadcast_if_small(distinct.join(needed, "doc_id").select("doc_id", "hash_a", "hash_b").checkpoint())
+    first = broadcast_if_small(compact(distinct.join(needed, "doc_id").select("doc_id", "hash_a", "hash_b")))
     texts = hashed.join(first, ["doc_id", "hash_a", "hash_b"]).select("doc_id", "text").dropDuplicates(["doc_id"]).checkpoint()
-    links = _links(_candidates(small, large).checkpoint(), texts)
+    links = _links(compact(_candidates(small, large)), texts)
     if not large.isEmpty():
         members = _rare_members(large, connected_components(links), texts)
-        links = links.union(_links(_remaining_candidates(members).checkpoint(), texts))
-        last = _last_candidates(members, connected_components(links)).checkpoint()
+        links = links.union(_links(compact(_remaining_candidates(members)), texts))
+        last = compact(_last_candidates(members, connected_components(links)))
         if not last.isEmpty():
             links = links.union(_links(last, texts))
     classes = connected_components(links).toDF("first", "component")
 
-    copies = distinct.where("n > 1").select("hash_a", "hash_b", F.col("doc_id").alias("copy_of"))
+    copies = compact(distinct.where("n > 1").select("hash_a", "hash_b", F.col("doc_id").alias("copy_of")))
     found = sketched.drop("sketches").join(broadcast_if_small(copies), ["hash_a", "hash_b"], "left")
     found = found.select("doc_id", F.coalesce("copy_of", "doc_id").alias("first"))
     return found.join(broadcast_if_small(classes), "first", "left").select("doc_id", F.coalesce("component", "first").alias("class_id"))
