@@ -31,9 +31,18 @@ def sessionize(rows: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
         F.min("ts_ms").alias("start_ms"), F.max("ts_ms").alias("end_ms"),
         F.count(F.lit(1)).alias("events"), F.sum(F.col("is_play").cast("int")).alias("plays"),
     )
+    return join_sessions(pieces, gap_ms)
+
+
+def join_sessions(pieces: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
+    """Sessions of several sets of rows, each split by ``sessionize`` on its own.
+
+    ``pieces`` may overlap. They are one session where no gap between them exceeds ``gap_ms``.
+    """
     by_user = Window.partitionBy("user").orderBy("start_ms")
+    last_end = F.max("end_ms").over(by_user.rowsBetween(Window.unboundedPreceding, -1))
     pieces = pieces.withColumn(
-        "_new", (F.col("start_ms") - F.lag("end_ms").over(by_user) > gap_ms).cast("int")
+        "_new", (F.col("start_ms") - last_end > gap_ms).cast("int")
     ).withColumn(
         "_sid", F.sum(F.coalesce("_new", F.lit(0))).over(by_user.rowsBetween(Window.unboundedPreceding, 0))
     )
