@@ -71,6 +71,13 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1) < 1e-8
 
 
+def test_pagerank_broadcasts_no_ranks(spark):
+    links = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0)], "src string, dst string, p double")
+    ranks = spark.createDataFrame([("a", True, 0.5), ("b", True, 0.5)], "node string, has_out boolean, score double").checkpoint()
+    plan = graph.next_ranks(ranks, links, 2, 0.85)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan
+
+
 def test_approximate_counts_within_tolerance(spark, small_dir):
     raw = tables.listen_events(spark, small_dir)
     est = {r["activity_date"]: r["active_users"] for r in sketches.approx_daily_active_users(raw).collect()}
